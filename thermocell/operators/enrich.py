@@ -54,26 +54,33 @@ def enrich_snapshot(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     return _hotel_output(joined, F.col("temperature_records"))
 
 
-def enrich_asof(readings: DataFrame, hotels: DataFrame, width: int | None = None) -> DataFrame:
-    """Each hotel message with its cell's history as it stood on arrival."""
+def enrich_asof(
+    readings: DataFrame, hotels: DataFrame, width: int | None = None, scratch: str | None = None
+) -> DataFrame:
+    """Each hotel message with its cell's history as it stood on arrival.
+
+    `scratch` is an optional folder for intermediates read more than once.
+    """
     values = reading_values(readings)
     hotel_cols = hotels_by_cell(hotels).select("seq", "geohash", *PAYLOAD)
     if width is None:
         width = bucket_width([values, hotel_cols])
-    records, hotel_rows = asof.as_of_records(values, hotel_cols, width)
+    records, hotel_rows = asof.as_of_records(values, hotel_cols, width, scratch)
     nested = asof.nest_records(records)
     joined = hotel_rows.join(nested, on=["geohash", "j"], how="left")
     return _hotel_output(joined.select("seq", "geohash", "__hotel.*", "temperature_records"), F.col("temperature_records"))
 
 
-def enrich_asof_flat(readings: DataFrame, hotels: DataFrame, width: int | None = None) -> DataFrame:
+def enrich_asof_flat(
+    readings: DataFrame, hotels: DataFrame, width: int | None = None, scratch: str | None = None
+) -> DataFrame:
     """One row per hotel message and as-of history record; a hotel with an
     empty history keeps one row with null day and temperature."""
     values = reading_values(readings)
     hotel_cols = hotels_by_cell(hotels).select("seq", "geohash", "id")
     if width is None:
         width = bucket_width([values, hotel_cols])
-    records, hotel_rows = asof.as_of_records(values, hotel_cols, width)
+    records, hotel_rows = asof.as_of_records(values, hotel_cols, width, scratch)
     joined = hotel_rows.join(records, on=["geohash", "j"], how="left")
     return joined.select("seq", F.col("__hotel.id").alias("id"), "geohash", "day", "temperature")
 
@@ -92,13 +99,15 @@ def latest_message_per_id(hotels: DataFrame) -> DataFrame:
     return latest.select("__m.*")
 
 
-def hotel_latest_enrichment(readings: DataFrame, hotels: DataFrame, width: int | None = None) -> DataFrame:
+def hotel_latest_enrichment(
+    readings: DataFrame, hotels: DataFrame, width: int | None = None, scratch: str | None = None
+) -> DataFrame:
     """One as-of enriched row per hotel id: that of its latest message.
 
     Only the chosen messages are enriched: a hotel's as-of history depends
     on the readings before it alone, not on the other hotels.
     """
-    return enrich_asof(readings, latest_message_per_id(hotels), width)
+    return enrich_asof(readings, latest_message_per_id(hotels), width, scratch)
 
 
 def hotel_current_snapshot(readings: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -133,3 +142,28 @@ SELECT h.seq, h.id, h.geohash, w.wthr_date AS day,
 FROM h LEFT JOIN w ON w.geohash = h.geohash
 GROUP BY h.seq, h.id, h.geohash, w.wthr_date
 """
+
+
+def _nested_sql(condition: str, latest_per_id: bool) -> str:
+    latest = "QUALIFY row_number() OVER (PARTITION BY h.id ORDER BY h.seq DESC) = 1" if latest_per_id else ""
+    return f"""
+WITH w AS (SELECT DISTINCT seq, avg_tmpr_c, wthr_date, geohash FROM weather_obs WHERE geohash IS NOT NULL),
+     h AS (SELECT DISTINCT seq, id, name, country, city, address, latitude, longitude, geohash
+           FROM hotel_arrivals WHERE geohash IS NOT NULL),
+     d AS (SELECT h.seq, h.geohash, w.wthr_date AS day,
+                  sum(coalesce(w.avg_tmpr_c, 0.0)) / count(*) AS temperature
+           FROM h JOIN w ON w.geohash = h.geohash {condition}
+           GROUP BY h.seq, h.geohash, w.wthr_date),
+     l AS (SELECT seq, list({{'day': day, 'temperature': temperature, 'geohash': geohash}} ORDER BY day) AS recs
+           FROM d GROUP BY seq)
+SELECT h.seq, h.id, h.name, h.country, h.city, h.address, h.latitude, h.longitude, h.geohash,
+       coalesce(l.recs, []::STRUCT(day VARCHAR, temperature DOUBLE, geohash VARCHAR)[]) AS temperature_records
+FROM h LEFT JOIN l ON l.seq = h.seq
+{latest}
+"""
+
+
+ENRICH_ASOF_SQL = _nested_sql("AND w.seq < h.seq", latest_per_id=False)
+ENRICH_SNAPSHOT_SQL = _nested_sql("", latest_per_id=False)
+HOTEL_LATEST_ENRICHMENT_SQL = _nested_sql("AND w.seq < h.seq", latest_per_id=True)
+HOTEL_CURRENT_SNAPSHOT_SQL = _nested_sql("", latest_per_id=True)

@@ -53,32 +53,43 @@ def running_totals(
     keys: list[str],
     order: str,
     block: str,
-    sums: dict[str, Column],
+    sums: dict[str, Column] | None = None,
     inclusive: bool = True,
+    maxes: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Add, for each row, the sums of `sums` over the rows of the same `keys`
-    up to this one in `order` (this row included when `inclusive`).
+    """Add, for each row, the sums of `sums` and the maxima of `maxes` over
+    the rows of the same `keys` up to this one in `order` (this row included
+    when `inclusive`).  A sum over no rows is 0, a maximum over none is null.
 
     `block` must not decrease as `order` grows within a key; rows are scanned
     inside (keys, block) and the totals of earlier blocks are added.
     """
+    sums = sums or {}
+    maxes = maxes or {}
+    fns = {**{n: F.sum for n in sums}, **{n: F.max for n in maxes}}
+    exprs = {**sums, **maxes}
     upper = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*keys, block).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
-    tmp = {name: f"__v_{name}" for name in sums}
-    base = df.select("*", *[expr.alias(tmp[name]) for name, expr in sums.items()])
+    tmp = {name: f"__v_{name}" for name in exprs}
+    base = df.select("*", *[expr.alias(tmp[name]) for name, expr in exprs.items()])
     local = base.select(
         *[c for c in base.columns if c not in tmp.values()],
-        *[F.coalesce(F.sum(tmp[name]).over(w_in), F.lit(0)).alias(f"__in_{name}") for name in sums],
+        *[fns[name](tmp[name]).over(w_in).alias(f"__in_{name}") for name in exprs],
     )
-    totals = base.groupBy(*keys, block).agg(*[F.sum(tmp[name]).alias(f"__blk_{name}") for name in sums])
+    totals = base.groupBy(*keys, block).agg(*[fns[name](tmp[name]).alias(f"__blk_{name}") for name in exprs])
     w_blk = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
-        *keys,
-        block,
-        *[F.coalesce(F.sum(f"__blk_{name}").over(w_blk), F.lit(0)).alias(f"__pre_{name}") for name in sums],
+        *keys, block, *[fns[name](f"__blk_{name}").over(w_blk).alias(f"__pre_{name}") for name in exprs]
     )
     joined = local.join(prefix, on=[*keys, block], how="inner")
+
+    def combined(name: str) -> Column:
+        pre, cur = F.col(f"__pre_{name}"), F.col(f"__in_{name}")
+        if name in sums:
+            return F.coalesce(pre, F.lit(0)) + F.coalesce(cur, F.lit(0))
+        return F.greatest(pre, cur)
+
     return joined.select(
         *[c for c in local.columns if not c.startswith("__in_")],
-        *[(F.col(f"__pre_{name}") + F.col(f"__in_{name}")).alias(name) for name in sums],
+        *[combined(name).alias(name) for name in exprs],
     )

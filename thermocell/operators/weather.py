@@ -153,3 +153,24 @@ SELECT 'daily_count_sum' AS stage, count(DISTINCT seq) AS rows FROM weather_obs
 UNION ALL
 SELECT 'cell_history' AS stage, count(DISTINCT seq) AS rows FROM weather_obs WHERE geohash IS NOT NULL
 """
+
+CELL_HISTORY_SQL = """
+WITH d AS (
+  SELECT geohash, wthr_date AS day, sum(coalesce(avg_tmpr_c, 0.0)) / count(*) AS temperature
+  FROM (SELECT DISTINCT seq, avg_tmpr_c, wthr_date, geohash FROM weather_obs) w
+  WHERE geohash IS NOT NULL
+  GROUP BY geohash, wthr_date)
+SELECT geohash, list({'day': day, 'temperature': temperature, 'geohash': geohash} ORDER BY day) AS temperature_records
+FROM d GROUP BY geohash
+"""
+
+CELL_HISTORY_AT_SEQ_SQL = """
+WITH s AS (SELECT quantile_disc(seq, 0.5) AS cutoff FROM (SELECT DISTINCT seq FROM hotel_arrivals) x),
+d AS (
+  SELECT geohash, wthr_date AS day, sum(coalesce(avg_tmpr_c, 0.0)) / count(*) AS temperature
+  FROM (SELECT DISTINCT seq, avg_tmpr_c, wthr_date, geohash FROM weather_obs) w
+  WHERE geohash IS NOT NULL AND seq < (SELECT cutoff FROM s)
+  GROUP BY geohash, wthr_date)
+SELECT geohash, list({'day': day, 'temperature': temperature, 'geohash': geohash} ORDER BY day) AS temperature_records
+FROM d GROUP BY geohash
+"""

@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     # Parquet sinks of streaming queries may hold nested records.
     "spark.sql.streaming.schemaInference": "false",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

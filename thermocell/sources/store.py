@@ -1,0 +1,69 @@
+"""Versioned Parquet tables with keyed upserts and an increment log.
+
+A table is a folder of immutable versions, `v=<n>__inc=<increment id>`.  An
+upsert reads the newest committed version, merges the increment and writes
+the next version; a version counts once Spark has written its `_SUCCESS`
+marker, so a crash mid-write leaves the previous version current.  The
+increment id in each version name records what has been applied, which
+makes re-applying an increment a no-op.
+
+Listing uses the Hadoop file system of the path, so tables can live on any
+storage Spark reads (HDFS, object stores, local disk in tests).
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v=(\d+)__inc=(.+)$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[tuple[int, str, str]]:
+        """Committed versions as (number, increment id, path), oldest first."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            m = _VERSION.match(name)
+            if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append((int(m.group(1)), m.group(2), status.getPath().toString()))
+        return sorted(found)
+
+    def applied(self, increment_id: str) -> bool:
+        return any(inc == increment_id for _, inc, _ in self.versions())
+
+    def current(self) -> DataFrame | None:
+        versions = self.versions()
+        return self.spark.read.parquet(versions[-1][2]) if versions else None
+
+    def apply(
+        self, increment_id: str, increment: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+    ) -> bool:
+        """Merge `increment` into the table unless it was applied before.
+
+        Returns True when a new version was written.
+        """
+        versions = self.versions()
+        if any(inc == increment_id for _, inc, _ in versions):
+            return False
+        previous = self.spark.read.parquet(versions[-1][2]) if versions else None
+        number = versions[-1][0] + 1 if versions else 1
+        merged = merge(previous, increment)
+        merged.write.mode("errorifexists").parquet(f"{self.path}/v={number:08d}__inc={increment_id}")
+        return True

@@ -1,0 +1,144 @@
+"""Per-cell streaming state: daily counts and sums that never expire.
+
+One stateful operator keyed by cell replaces the chain "daily aggregate ->
+per-cell history -> join hotels", which Structured Streaming does not allow
+as chained aggregations or as a stream-to-aggregate join.  Readings and
+hotels of a cell arrive tagged in one stream; within a trigger a cell's rows
+are taken in arrival order, a reading updates the cell's (count, sum) of its
+day, and a hotel is emitted with the history as it stands at that point.
+
+The per-cell state holds one (day, count, sum) per day the cell has seen,
+so it is bounded by the calendar, not by the number of readings.  Work per
+trigger is vectorised with numpy: for each day, the hotels' positions among
+the day's readings come from one `searchsorted`, so a trigger costs
+O(rows log rows + hotels x days) per cell.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+# State of one cell: days seen, with count and sum per day (same order), and
+# the largest arrival position processed (used to skip redelivered copies).
+STATE_SCHEMA = "days array<string>, counts array<bigint>, sums array<double>, last_seq bigint"
+
+# Input rows: kind 0 = reading (day, temperature), kind 1 = hotel (payload
+# as JSON text).  `ord` orders rows within the cell; it is `seq` for ordered
+# replays and broker time for independently consumed topics.
+ENRICH_OUTPUT = "geohash string, seq bigint, hotel string, days array<string>, temps array<double>"
+HISTORY_OUTPUT = "geohash string, version bigint, days array<string>, temps array<double>"
+
+
+def _load(state) -> tuple[dict[str, tuple[int, float]], int | None]:
+    if not state.exists:
+        return {}, None
+    days, counts, sums, last_seq = state.get
+    return {d: (int(c), float(s)) for d, c, s in zip(days, counts, sums)}, last_seq
+
+
+def _save(state, totals: dict[str, tuple[int, float]], last_seq: int | None) -> None:
+    days = sorted(totals)
+    state.update(
+        (days, [int(totals[d][0]) for d in days], [float(totals[d][1]) for d in days], None if last_seq is None else int(last_seq))
+    )
+
+
+def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int | None, skip_seen: bool) -> pd.DataFrame:
+    """This trigger's rows of a cell, copies dropped, in arrival order."""
+    frames = [f for f in pdfs if len(f)]
+    if not frames:
+        return pd.DataFrame()
+    rows = pd.concat(frames, ignore_index=True).drop_duplicates("seq")
+    if skip_seen and last_seq is not None:
+        rows = rows[rows["seq"] > last_seq]
+    # Readings sort before hotels at equal positions, so a hotel sees them.
+    return rows.sort_values(["ord", "kind"], kind="stable")
+
+
+def _apply_readings(totals: dict, readings: pd.DataFrame) -> None:
+    if len(readings) == 0:
+        return
+    agg = readings.groupby("day", sort=False)["temperature"].agg(["count", "sum"])
+    for day, (n, s) in zip(agg.index, agg.itertuples(index=False)):
+        c0, s0 = totals.get(day, (0, 0.0))
+        totals[day] = (c0 + int(n), s0 + float(s))
+
+
+def histories_at(totals: dict, readings: pd.DataFrame, at: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """(days, counts, sums) of the history at each position in `at`: the
+    state in `totals` plus the readings ordered before that position."""
+    by_day = {d: g for d, g in readings.groupby("day", sort=False)} if len(readings) else {}
+    days = sorted(set(totals) | set(by_day))
+    counts = np.zeros((len(at), len(days)), dtype=np.int64)
+    sums = np.zeros((len(at), len(days)), dtype=np.float64)
+    for i, day in enumerate(days):
+        c0, s0 = totals.get(day, (0, 0.0))
+        counts[:, i] = c0
+        sums[:, i] = s0
+        group = by_day.get(day)
+        if group is not None:
+            ords = group["ord"].to_numpy()
+            before = np.searchsorted(ords, at, side="right")
+            prefix = np.concatenate([[0.0], np.cumsum(group["temperature"].to_numpy(dtype=np.float64))])
+            counts[:, i] += before
+            sums[:, i] += prefix[before]
+    return days, counts, sums
+
+
+def enrich_cell(skip_seen: bool = True):
+    """State function emitting each arriving hotel with its cell's history."""
+
+    def fn(key, pdfs, state):
+        cell = key[0]
+        totals, last_seq = _load(state)
+        rows = _new_rows(pdfs, last_seq, skip_seen)
+        if len(rows) == 0:
+            return
+        readings = rows[rows["kind"] == 0]
+        hotels = rows[rows["kind"] == 1]
+        if len(hotels):
+            days, counts, sums = histories_at(totals, readings, hotels["ord"].to_numpy())
+            day_arr = np.array(days, dtype=object)
+            out_days, out_temps = [], []
+            for h in range(len(hotels)):
+                seen = counts[h] > 0
+                out_days.append(day_arr[seen].tolist())
+                out_temps.append((sums[h, seen] / counts[h, seen]).tolist())
+            yield pd.DataFrame(
+                {
+                    "geohash": cell,
+                    "seq": hotels["seq"].to_numpy(dtype=np.int64),
+                    "hotel": hotels["hotel"].to_numpy(dtype=object),
+                    "days": out_days,
+                    "temps": out_temps,
+                }
+            )
+        _apply_readings(totals, readings)
+        seen_max = int(rows["seq"].max())
+        _save(state, totals, seen_max if last_seq is None else max(seen_max, int(last_seq)))
+
+    return fn
+
+
+def cell_history(key, pdfs, state):
+    """State function emitting the current history of each cell a trigger touched."""
+    cell = key[0]
+    totals, last_seq = _load(state)
+    rows = _new_rows(pdfs, last_seq, skip_seen=True)
+    if len(rows) == 0:
+        return
+    _apply_readings(totals, rows)
+    version = int(rows["seq"].max()) if last_seq is None else max(int(rows["seq"].max()), int(last_seq))
+    _save(state, totals, version)
+    days = sorted(totals)
+    yield pd.DataFrame(
+        {
+            "geohash": [cell],
+            "version": [version],
+            "days": [days],
+            "temps": [[totals[d][1] / totals[d][0] for d in days]],
+        }
+    )
