@@ -21,14 +21,17 @@ from thermocell import schemas
 from thermocell.operators import asof
 from thermocell.operators.scan import bucket_width
 from thermocell.operators.weather import cell_history, daily_count_sum, reading_values, with_mean
+from thermocell.sources.tables import one_per_seq
 
 PAYLOAD = ["id", "name", "country", "city", "address", "latitude", "longitude"]
 FLAT_COLUMNS = ["seq", "id", "geohash", "day", "temperature"]
 
 
-def hotels_by_cell(hotels: DataFrame) -> DataFrame:
-    """Hotel messages that can be enriched: those with a geohash."""
-    return hotels.where(F.col("geohash").isNotNull())
+def hotels_by_cell(hotels: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Hotel messages that can be enriched (those with a geohash), one row
+    per message, with `columns` (default all)."""
+    with_cell = hotels.where(F.col("geohash").isNotNull())
+    return one_per_seq(with_cell.select(*columns) if columns else with_cell)
 
 
 def attach_history(history):
@@ -49,7 +52,7 @@ def enrich_snapshot(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     splitting the hot cell's hotel partition (adaptive skew join).
     """
     history = cell_history(with_mean(daily_count_sum(reading_values(readings))))
-    hotel_cols = hotels_by_cell(hotels).select("seq", *PAYLOAD, "geohash")
+    hotel_cols = hotels_by_cell(hotels, ["seq", *PAYLOAD, "geohash"])
     joined = hotel_cols.join(history, on="geohash", how="left")
     return _hotel_output(joined, F.col("temperature_records"))
 
@@ -62,7 +65,7 @@ def enrich_asof(
     `scratch` is an optional folder for intermediates read more than once.
     """
     values = reading_values(readings)
-    hotel_cols = hotels_by_cell(hotels).select("seq", "geohash", *PAYLOAD)
+    hotel_cols = hotels_by_cell(hotels, ["seq", "geohash", *PAYLOAD])
     if width is None:
         width = bucket_width([values, hotel_cols])
     records, hotel_rows = asof.as_of_records(values, hotel_cols, width, scratch)
@@ -77,7 +80,7 @@ def enrich_asof_flat(
     """One row per hotel message and as-of history record; a hotel with an
     empty history keeps one row with null day and temperature."""
     values = reading_values(readings)
-    hotel_cols = hotels_by_cell(hotels).select("seq", "geohash", "id")
+    hotel_cols = hotels_by_cell(hotels, ["seq", "geohash", "id"])
     if width is None:
         width = bucket_width([values, hotel_cols])
     records, hotel_rows = asof.as_of_records(values, hotel_cols, width, scratch)
@@ -88,14 +91,15 @@ def enrich_asof_flat(
 def enrich_snapshot_flat(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     """One row per hotel message and record of its cell's full history."""
     daily = with_mean(daily_count_sum(reading_values(readings))).select("geohash", "day", "temperature")
-    hotel_cols = hotels_by_cell(hotels).select("seq", "id", "geohash")
+    hotel_cols = hotels_by_cell(hotels, ["seq", "id", "geohash"])
     return hotel_cols.join(daily, on="geohash", how="left").select(*FLAT_COLUMNS)
 
 
 def latest_message_per_id(hotels: DataFrame) -> DataFrame:
     """For each hotel id, its latest message that has a geohash."""
     cols = [c for c in hotels.columns]
-    latest = hotels_by_cell(hotels).groupBy("id").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("__m"))
+    with_cell = hotels.where(F.col("geohash").isNotNull())
+    latest = with_cell.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("__m"))
     return latest.select("__m.*")
 
 

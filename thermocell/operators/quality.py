@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from thermocell.operators.scan import bucket_width, running_totals, seq_bucket
+from thermocell.sources.tables import one_per_seq
 
 # A day written as yyyy-mm-dd with ASCII digits; \z anchors at the very end.
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -30,7 +31,7 @@ def cell_key(cell):
 def late_readings(readings: DataFrame, width: int | None = None) -> DataFrame:
     """Readings for a day earlier (as text) than the latest day their cell
     had already reported by then: (seq, geohash, day, latest_day)."""
-    cells = readings.where(F.col("geohash").isNotNull()).select("seq", "geohash", "wthr_date")
+    cells = one_per_seq(readings.where(F.col("geohash").isNotNull()).select("seq", "geohash", "wthr_date"))
     if width is None:
         width = bucket_width([cells])
     scanned = running_totals(
@@ -50,14 +51,16 @@ def nonstandard_days(readings: DataFrame) -> DataFrame:
     """Readings whose day is not written as yyyy-mm-dd: (seq, geohash, day)."""
     day = F.col("wthr_date")
     standard = (F.length(day) == 10) & day.rlike(ISO_DAY)
-    return readings.where(F.col("geohash").isNotNull() & day.isNotNull() & ~standard).select(
-        "seq", "geohash", day.alias("day")
+    return one_per_seq(
+        readings.where(F.col("geohash").isNotNull() & day.isNotNull() & ~standard).select(
+            "seq", "geohash", day.alias("day")
+        )
     )
 
 
 def weather_cells(readings: DataFrame) -> DataFrame:
     """One row per weather cell with its message count and distinct days."""
-    with_cell = readings.where(F.col("geohash").isNotNull())
+    with_cell = one_per_seq(readings.where(F.col("geohash").isNotNull()).select("seq", "geohash", "wthr_date"))
     return with_cell.groupBy("geohash").agg(
         F.count(F.lit(1)).alias("readings"), F.countDistinct("wthr_date").alias("days")
     )
@@ -75,9 +78,8 @@ def cells_without_hotels(readings: DataFrame, hotels: DataFrame) -> DataFrame:
 
 def hotels_without_history(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     """(id, geohash, messages) for hotel messages whose cell never gets weather."""
-    per_hotel = (
-        hotels.where(F.col("geohash").isNotNull()).groupBy("id", "geohash").agg(F.count(F.lit(1)).alias("messages"))
-    )
+    messages = one_per_seq(hotels.where(F.col("geohash").isNotNull()).select("seq", "id", "geohash"))
+    per_hotel = messages.groupBy("id", "geohash").agg(F.count(F.lit(1)).alias("messages"))
     cells = readings.where(F.col("geohash").isNotNull()).select("geohash").distinct()
     return per_hotel.join(cells, on="geohash", how="left_anti").select("id", "geohash", "messages")
 
@@ -88,7 +90,8 @@ def cell_case_mismatch(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     weather spelling with the same key."""
     cells = readings.where(F.col("geohash").isNotNull()).select("geohash").distinct()
     by_key = cells.groupBy(cell_key(F.col("geohash")).alias("__key")).agg(F.min("geohash").alias("weather_geohash"))
-    missing = hotels.where(F.col("geohash").isNotNull()).join(cells, on="geohash", how="left_anti")
+    messages = one_per_seq(hotels.where(F.col("geohash").isNotNull()).select("seq", "id", "geohash"))
+    missing = messages.join(cells, on="geohash", how="left_anti")
     return missing.join(by_key, missing["geohash"].isNotNull() & (cell_key(missing["geohash"]) == by_key["__key"])).select(
         "seq", "id", "geohash", "weather_geohash"
     )
@@ -99,12 +102,13 @@ def hot_cells(readings: DataFrame, hotels: DataFrame, top: int = 10) -> DataFram
     number of hotel messages naming each: (rank, geohash, readings,
     hotel_messages).  The ranking is a top-k, so only `top` rows leave the
     per-partition top-k step."""
-    counts = readings.where(F.col("geohash").isNotNull()).groupBy("geohash").agg(F.count(F.lit(1)).alias("readings"))
+    with_cell = one_per_seq(readings.where(F.col("geohash").isNotNull()).select("seq", "geohash"))
+    counts = with_cell.groupBy("geohash").agg(F.count(F.lit(1)).alias("readings"))
     ranked = counts.orderBy(F.col("readings").desc(), F.col("geohash").asc()).limit(top)
     # At most `top` rows: safe to broadcast.
     top_cells = F.broadcast(ranked)
     hotel_counts = (
-        hotels.join(top_cells.select("geohash"), on="geohash", how="left_semi")
+        one_per_seq(hotels.select("seq", "geohash").join(top_cells.select("geohash"), on="geohash", how="left_semi"))
         .groupBy("geohash")
         .agg(F.count(F.lit(1)).alias("hotel_messages"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from thermocell import schemas
 from thermocell.operators.scan import bucket_width, running_totals, seq_bucket
+from thermocell.sources.tables import one_per_seq
 
 NULL_DAY_ERROR = "weather reading with a geohash but no wthr_date"
 
@@ -31,12 +32,15 @@ def weather_with_cell(readings: DataFrame) -> DataFrame:
 
 
 def reading_values(readings: DataFrame) -> DataFrame:
-    """(seq, geohash, day, temperature) of readings with a cell; null °C is 0."""
-    return weather_with_cell(readings).select(
-        "seq",
-        "geohash",
-        F.col("wthr_date").alias("day"),
-        F.coalesce(F.col("avg_tmpr_c"), F.lit(0.0)).alias("temperature"),
+    """(seq, geohash, day, temperature) of readings with a cell, one row per
+    message; null °C is 0."""
+    return one_per_seq(
+        weather_with_cell(readings).select(
+            "seq",
+            "geohash",
+            F.col("wthr_date").alias("day"),
+            F.coalesce(F.col("avg_tmpr_c"), F.lit(0.0)).alias("temperature"),
+        )
     )
 
 

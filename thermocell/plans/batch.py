@@ -189,7 +189,7 @@ def batch_snapshot_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings as a snake_case JSON feed keyed by cell."""
-    readings = tables.weather_obs(spark, data_dir)
+    readings = tables.one_per_seq(tables.weather_obs(spark, data_dir))
     value = codec.encode_weather(*[F.col(c) for c in feeds.WEATHER_TYPED[1:]])
     out = new_job_dir(spark, "weather_export")
     feeds.write_messages(readings.select("seq", F.col("geohash").alias("msg_key"), value.alias("value")), out)
@@ -198,7 +198,7 @@ def weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hotels as an UpperCamelCase JSON feed keyed by cell."""
-    hotels = tables.hotel_arrivals(spark, data_dir)
+    hotels = tables.one_per_seq(tables.hotel_arrivals(spark, data_dir))
     out = new_job_dir(spark, "hotel_export")
     msgs = hotels.select("seq", F.col("geohash").alias("msg_key"), codec.encode_hotel_row().alias("value"))
     feeds.write_messages(msgs, out)

@@ -2,8 +2,11 @@
 
 Tables are Parquet folders or files named after the table inside a data
 folder.  A message can land twice; copies share `seq` and are equal in every
-column, so each reader keeps one row per `seq`.  Dropping copies is a shuffle
-keyed by `seq`, which spreads evenly whatever the cell skew, and the map-side
+column.  Readers return the rows as landed, and each operator keeps one row
+per `seq` (`one_per_seq`) after its own projection and filters: because
+copies are equal, the order does not change the result, and it lets column
+pruning and filters reach the Parquet scan.  Dropping copies is a shuffle
+keyed by `seq`, which spreads evenly whatever the cell skew; the map-side
 partial aggregate already drops copies that land in the same file split.
 """
 
@@ -44,15 +47,15 @@ def one_per_seq(df: DataFrame) -> DataFrame:
 
 
 def weather_obs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings, one row per message."""
+    """Typed readings as landed (copies included)."""
     df = read_table(spark, data_dir, WEATHER_OBS)
-    return one_per_seq(df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.WEATHER.fields]))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.WEATHER.fields])
 
 
 def hotel_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed hotel messages, one row per message."""
+    """Typed hotel messages as landed (copies included)."""
     df = read_table(spark, data_dir, HOTEL_ARRIVALS)
-    return one_per_seq(df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.HOTEL.fields]))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.HOTEL.fields])
 
 
 def message_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
