@@ -116,21 +116,19 @@ def decode_weather(value: Column) -> Column:
 
 
 def _records(records_text: Column) -> tuple[Column, Column]:
-    """(typed records, bad flag) for the text of a TemperatureRecords value."""
-    items = F.from_json(records_text, T.ArrayType(T.StringType()))
-    not_list = records_text.isNotNull() & items.isNull()
-    bad_item = F.exists(
-        items,
-        lambda e: e.isNull()
-        | ~_is_object_text(e)
-        | number_is_bad(F.from_json(e, RECORD_TEXT)["Temperature"]),
-    )
+    """(typed records, bad flag) for the text of a TemperatureRecords value.
+
+    The list is parsed once; an element that is not an object nulls the
+    whole list, a JSON null element stays null, and a lone object (which the
+    parser would wrap as a list) is caught by the leading bracket.
+    """
+    items = F.from_json(records_text, T.ArrayType(RECORD_TEXT))
+    not_list = records_text.isNotNull() & (items.isNull() | ~F.trim(records_text).startswith("["))
+    bad_item = F.exists(items, lambda e: e.isNull() | number_is_bad(e["Temperature"]))
     typed = F.transform(
         items,
         lambda e: F.struct(
-            F.from_json(e, RECORD_TEXT)["Day"].alias("day"),
-            number_value(F.from_json(e, RECORD_TEXT)["Temperature"]).alias("temperature"),
-            F.from_json(e, RECORD_TEXT)["Geohash"].alias("geohash"),
+            e["Day"].alias("day"), number_value(e["Temperature"]).alias("temperature"), e["Geohash"].alias("geohash")
         ),
     )
     return typed, not_list | F.coalesce(bad_item, F.lit(False))

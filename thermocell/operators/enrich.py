@@ -68,10 +68,9 @@ def enrich_asof(
     hotel_cols = hotels_by_cell(hotels, ["seq", "geohash", *PAYLOAD])
     if width is None:
         width = bucket_width([values, hotel_cols])
-    records, hotel_rows = asof.as_of_records(values, hotel_cols, width, scratch)
-    nested = asof.nest_records(records)
-    joined = hotel_rows.join(nested, on=["geohash", "j"], how="left")
-    return _hotel_output(joined.select("seq", "geohash", "__hotel.*", "temperature_records"), F.col("temperature_records"))
+    versions, hotel_rows = asof.as_of_versions(values, hotel_cols, width, scratch)
+    nested = asof.hotel_histories(versions, hotel_rows)
+    return _hotel_output(nested.select("seq", "geohash", "__hotel.*", "temperature_records"), F.col("temperature_records"))
 
 
 def enrich_asof_flat(
@@ -83,9 +82,9 @@ def enrich_asof_flat(
     hotel_cols = hotels_by_cell(hotels, ["seq", "geohash", "id"])
     if width is None:
         width = bucket_width([values, hotel_cols])
-    records, hotel_rows = asof.as_of_records(values, hotel_cols, width, scratch)
-    joined = hotel_rows.join(records, on=["geohash", "j"], how="left")
-    return joined.select("seq", F.col("__hotel.id").alias("id"), "geohash", "day", "temperature")
+    versions, hotel_rows = asof.as_of_versions(values, hotel_cols, width, scratch)
+    rows = asof.hotel_history_rows(versions, hotel_rows)
+    return rows.select("seq", F.col("__hotel.id").alias("id"), "geohash", "day", "temperature")
 
 
 def enrich_snapshot_flat(readings: DataFrame, hotels: DataFrame) -> DataFrame:

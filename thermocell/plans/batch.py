@@ -167,8 +167,12 @@ def _enrich_feeds(spark: SparkSession, data_dir: str, job: str, as_of: bool) ->
         enriched = enrich.enrich_asof(readings, hotels, width, f"{out}/asof")
     else:
         enriched = enrich.enrich_snapshot(readings, hotels)
-    feeds.write_messages(result_messages(enriched), f"{out}/results")
-    return decode_results(feeds.read_messages(spark, f"{out}/results"))
+    # The result folder holds each message (key, JSON value) next to the
+    # typed row it encodes, so readers of either form need no decoding.
+    enriched.select("*", F.col("geohash").alias("msg_key"), codec.encode_hotel_row().alias("value")).write.parquet(
+        f"{out}/results"
+    )
+    return spark.read.parquet(f"{out}/results").select(*schemas.HOTEL_COLUMNS)
 
 
 def decode_results(messages: DataFrame) -> DataFrame:
