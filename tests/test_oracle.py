@@ -17,6 +17,8 @@ TABLES = ["weather_obs", "hotel_arrivals", "weather_msgs", "hotel_msgs"]
 CASES = {
     "daily_mean": (batch.daily_mean, weather.DAILY_MEAN_SQL),
     "daily_mean_changes": (batch.daily_mean_changes, weather.DAILY_MEAN_CHANGES_SQL),
+    "daily_count_sum": (batch.daily_count_sum, weather.DAILY_COUNT_SUM_SQL),
+    "latest_per_day": (batch.latest_per_day, weather.LATEST_PER_DAY_SQL),
     "stage_row_counts": (batch.stage_row_counts, weather.STAGE_ROW_COUNTS_SQL),
     "cell_history": (batch.cell_history, weather.CELL_HISTORY_SQL),
     "cell_history_at_seq": (batch.cell_history_at_seq, weather.CELL_HISTORY_AT_SEQ_SQL),

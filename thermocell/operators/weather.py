@@ -144,6 +144,20 @@ WHERE geohash IS NOT NULL
 GROUP BY geohash, wthr_date
 """
 
+DAILY_COUNT_SUM_SQL = """
+SELECT geohash, wthr_date AS day, count(*) AS readings, sum(coalesce(avg_tmpr_c, 0.0)) AS temperature_sum
+FROM (SELECT DISTINCT seq, avg_tmpr_c, wthr_date, geohash FROM weather_obs) w
+WHERE geohash IS NOT NULL
+GROUP BY geohash, wthr_date
+"""
+
+LATEST_PER_DAY_SQL = """
+SELECT geohash, wthr_date AS day, sum(coalesce(avg_tmpr_c, 0.0)) / count(*) AS temperature
+FROM (SELECT DISTINCT seq, avg_tmpr_c, wthr_date, geohash FROM weather_obs) w
+WHERE geohash IS NOT NULL
+GROUP BY geohash, wthr_date
+"""
+
 DAILY_MEAN_CHANGES_SQL = """
 SELECT seq, geohash, wthr_date AS day,
        avg(coalesce(avg_tmpr_c, 0.0)) OVER (PARTITION BY geohash, wthr_date ORDER BY seq

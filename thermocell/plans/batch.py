@@ -217,6 +217,18 @@ def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.daily_mean(tables.weather_obs(spark, data_dir))
 
 
+def daily_count_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(geohash, day, readings, temperature_sum): the accumulator behind the
+    daily means, before division."""
+    return weather.daily_count_sum(weather.reading_values(tables.weather_obs(spark, data_dir)))
+
+
+def latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest value of each daily mean out of its change list; equals
+    the daily mean of all readings."""
+    return weather.latest_per_day(weather.daily_mean_changes(tables.weather_obs(spark, data_dir)))
+
+
 def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's day-ordered history, written as a table keyed by cell."""
     history = weather.cell_history(weather.daily_mean(tables.weather_obs(spark, data_dir)))
