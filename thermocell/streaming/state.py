@@ -9,9 +9,9 @@ day, and a hotel is emitted with the history as it stands at that point.
 
 The per-cell state holds one (day, count, sum) per day the cell has seen,
 so it is bounded by the calendar, not by the number of readings.  Work per
-trigger is vectorised with numpy: for each day, the hotels' positions among
-the day's readings come from one `searchsorted`, so a trigger costs
-O(rows log rows + hotels x days) per cell.
+trigger is vectorised with numpy: the readings before every hotel, for every
+day, come from one `searchsorted` over a (day, position) key, so a trigger
+costs O(rows log rows + hotels x days log rows) per cell.
 """
 
 from __future__ import annotations
@@ -46,46 +46,62 @@ def _save(state, totals: dict[str, tuple[int, float]], last_seq: int | None) ->
     )
 
 
-def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int | None, skip_seen: bool) -> pd.DataFrame:
-    """This trigger's rows of a cell, copies dropped, in arrival order."""
+def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int | None, skip_seen: bool) -> dict[str, np.ndarray]:
+    """This trigger's rows of a cell as numpy columns, copies dropped, in
+    arrival order (readings before hotels at equal positions, so a hotel
+    sees them)."""
     frames = [f for f in pdfs if len(f)]
     if not frames:
-        return pd.DataFrame()
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates("seq")
+        return {}
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    seq = rows["seq"].to_numpy(dtype=np.int64)
+    _, first = np.unique(seq, return_index=True)
+    keep = np.zeros(len(seq), dtype=bool)
+    keep[first] = True
     if skip_seen and last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    # Readings sort before hotels at equal positions, so a hotel sees them.
-    return rows.sort_values(["ord", "kind"], kind="stable")
+        keep &= seq > last_seq
+    cols = {c: rows[c].to_numpy()[keep] for c in rows.columns}
+    order = np.lexsort((cols["kind"], cols["ord"]))
+    return {c: v[order] for c, v in cols.items()}
 
 
-def _apply_readings(totals: dict, readings: pd.DataFrame) -> None:
-    if len(readings) == 0:
+def _day_index(days: list[str], values: np.ndarray) -> np.ndarray:
+    index = {d: i for i, d in enumerate(days)}
+    return np.fromiter((index[d] for d in values), dtype=np.int64, count=len(values))
+
+
+def _apply_readings(totals: dict, days: list[str], day_idx: np.ndarray, temps: np.ndarray) -> None:
+    """Add readings (as day indexes into `days` and temperatures) to `totals`."""
+    if len(day_idx) == 0:
         return
-    agg = readings.groupby("day", sort=False)["temperature"].agg(["count", "sum"])
-    for day, (n, s) in zip(agg.index, agg.itertuples(index=False)):
-        c0, s0 = totals.get(day, (0, 0.0))
-        totals[day] = (c0 + int(n), s0 + float(s))
-
-
-def histories_at(totals: dict, readings: pd.DataFrame, at: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """(days, counts, sums) of the history at each position in `at`: the
-    state in `totals` plus the readings ordered before that position."""
-    by_day = {d: g for d, g in readings.groupby("day", sort=False)} if len(readings) else {}
-    days = sorted(set(totals) | set(by_day))
-    counts = np.zeros((len(at), len(days)), dtype=np.int64)
-    sums = np.zeros((len(at), len(days)), dtype=np.float64)
-    for i, day in enumerate(days):
-        c0, s0 = totals.get(day, (0, 0.0))
-        counts[:, i] = c0
-        sums[:, i] = s0
-        group = by_day.get(day)
-        if group is not None:
-            ords = group["ord"].to_numpy()
-            before = np.searchsorted(ords, at, side="right")
-            prefix = np.concatenate([[0.0], np.cumsum(group["temperature"].to_numpy(dtype=np.float64))])
-            counts[:, i] += before
-            sums[:, i] += prefix[before]
-    return days, counts, sums
+    n = np.bincount(day_idx, minlength=len(days))
+    s = np.bincount(day_idx, weights=temps, minlength=len(days))
+    for i in np.nonzero(n)[0]:
+        c0, s0 = totals.get(days[i], (0, 0.0))
+        totals[days[i]] = (c0 + int(n[i]), s0 + float(s[i]))
+
+
+def histories_at(
+    totals: dict, days: list[str], day_idx: np.ndarray, pos: np.ndarray, temps: np.ndarray, at: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """(counts, sums), one row per position in `at` and one column per day:
+    the state in `totals` plus the readings (day index, position, °C) that
+    come before that position.  One sorted key (day, position) answers the
+    whole grid with a single `searchsorted`."""
+    width = len(days)
+    counts = np.tile(np.array([totals.get(d, (0, 0.0))[0] for d in days], dtype=np.int64), (len(at), 1))
+    sums = np.tile(np.array([totals.get(d, (0, 0.0))[1] for d in days], dtype=np.float64), (len(at), 1))
+    if len(day_idx):
+        stride = int(max(pos.max(initial=0), at.max(initial=0))) + 1
+        key = day_idx * stride + pos
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        prefix = np.concatenate([[0.0], np.cumsum(temps[order])])
+        starts = np.searchsorted(key, np.arange(width) * stride, side="left")
+        upto = np.searchsorted(key, np.arange(width)[None, :] * stride + at[:, None], side="left")
+        counts += upto - starts[None, :]
+        sums += prefix[upto] - prefix[starts][None, :]
+    return counts, sums
 
 
 def enrich_cell(skip_seen: bool = True):
@@ -95,28 +111,31 @@ def enrich_cell(skip_seen: bool = True):
         cell = key[0]
         totals, last_seq = _load(state)
         rows = _new_rows(pdfs, last_seq, skip_seen)
-        if len(rows) == 0:
+        if not rows:
             return
-        readings = rows[rows["kind"] == 0]
-        hotels = rows[rows["kind"] == 1]
-        if len(hotels):
-            days, counts, sums = histories_at(totals, readings, hotels["ord"].to_numpy())
+        pos = np.arange(len(rows["seq"]), dtype=np.int64)
+        is_reading = rows["kind"] == 0
+        reading_days = rows["day"][is_reading]
+        temps = rows["temperature"][is_reading].astype(np.float64)
+        days = sorted(set(totals) | set(reading_days.tolist()))
+        day_idx = _day_index(days, reading_days)
+        hotel_rows = ~is_reading
+        if hotel_rows.any():
+            counts, sums = histories_at(totals, days, day_idx, pos[is_reading], temps, pos[hotel_rows])
             day_arr = np.array(days, dtype=object)
-            out_days, out_temps = [], []
-            for h in range(len(hotels)):
-                seen = counts[h] > 0
-                out_days.append(day_arr[seen].tolist())
-                out_temps.append((sums[h, seen] / counts[h, seen]).tolist())
+            seen = counts > 0
+            out_days = [day_arr[m].tolist() for m in seen]
+            out_temps = [(sums[h][m] / counts[h][m]).tolist() for h, m in enumerate(seen)]
             yield pd.DataFrame(
                 {
                     "geohash": cell,
-                    "seq": hotels["seq"].to_numpy(dtype=np.int64),
-                    "hotel": hotels["hotel"].to_numpy(dtype=object),
+                    "seq": rows["seq"][hotel_rows].astype(np.int64),
+                    "hotel": rows["hotel"][hotel_rows],
                     "days": out_days,
                     "temps": out_temps,
                 }
             )
-        _apply_readings(totals, readings)
+        _apply_readings(totals, days, day_idx, temps)
         seen_max = int(rows["seq"].max())
         _save(state, totals, seen_max if last_seq is None else max(seen_max, int(last_seq)))
 
@@ -128,17 +147,18 @@ def cell_history(key, pdfs, state):
     cell = key[0]
     totals, last_seq = _load(state)
     rows = _new_rows(pdfs, last_seq, skip_seen=True)
-    if len(rows) == 0:
+    if not rows:
         return
-    _apply_readings(totals, rows)
+    days = sorted(set(totals) | set(rows["day"].tolist()))
+    _apply_readings(totals, days, _day_index(days, rows["day"]), rows["temperature"].astype(np.float64))
     version = int(rows["seq"].max()) if last_seq is None else max(int(rows["seq"].max()), int(last_seq))
     _save(state, totals, version)
-    days = sorted(totals)
+    ordered = sorted(totals)
     yield pd.DataFrame(
         {
             "geohash": [cell],
             "version": [version],
-            "days": [days],
-            "temps": [[totals[d][1] / totals[d][0] for d in days]],
+            "days": [ordered],
+            "temps": [[totals[d][1] / totals[d][0] for d in ordered]],
         }
     )
