@@ -18,7 +18,7 @@ from thermocell.functions import codec
 from thermocell.operators import accumulate, enrich, quality, weather
 from thermocell.operators.scan import bucket_width
 from thermocell.plans.order import lower_median
-from thermocell.session import new_job_dir
+from thermocell.session import new_job_dir, remove_own
 from thermocell.sources import feeds, tables
 from thermocell.sources.store import VersionedTable
 
@@ -76,7 +76,9 @@ def hotel_latest_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, hotels = _inputs(spark, data_dir)
     scratch = new_job_dir(spark, "hotel_latest_enrichment")
     rows = enrich.hotel_latest_enrichment(readings, hotels, _width(spark, data_dir), f"{scratch}/asof")
-    return _upsert_by_id(spark, "hotel_latest_enrichment", rows, "all")
+    stored = _upsert_by_id(spark, "hotel_latest_enrichment", rows, "all")
+    remove_own(spark, scratch)
+    return stored
 
 
 def hotel_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +98,11 @@ def result_messages(enriched: DataFrame) -> DataFrame:
 def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each as-of enriched hotel as a result message keyed by its cell."""
     out = new_job_dir(spark, "result_sink")
-    feeds.write_messages(result_messages(enrich_asof(spark, data_dir)), out)
-    return feeds.read_messages(spark, out)
+    readings, hotels = _inputs(spark, data_dir)
+    enriched = enrich.enrich_asof(readings, hotels, _width(spark, data_dir), f"{out}/asof")
+    feeds.write_messages(result_messages(enriched), f"{out}/messages")
+    remove_own(spark, f"{out}/asof")
+    return feeds.read_messages(spark, f"{out}/messages")
 
 
 # --- raw feeds ------------------------------------------------------------
@@ -172,6 +177,7 @@ def _enrich_feeds(spark: SparkSession, data_dir: str, job: str, as_of: bool) ->
     enriched.select("*", F.col("geohash").alias("msg_key"), codec.encode_hotel_row().alias("value")).write.parquet(
         f"{out}/results"
     )
+    remove_own(spark, f"{out}/asof")
     return spark.read.parquet(f"{out}/results").select(*schemas.HOTEL_COLUMNS)
 
 

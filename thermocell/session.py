@@ -61,6 +61,16 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (scratch it no longer reads),
+    through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def local_path(path: str) -> str:
     """Strip a `file:` scheme, for the few checks that look at local files."""
     if path.startswith("file:"):
