@@ -29,6 +29,24 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters, on top of RECOMMENDED_CONF.  Shuffles start
+# wide and AQE coalesces them to ~256 MB partitions; scans split files into
+# 256 MB tasks; streaming state lives in RocksDB (per-cell daily state and
+# seen-message sets outgrow executor memory); a partition counts as skewed
+# at 5x the median and 256 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "thermocell", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
