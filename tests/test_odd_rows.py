@@ -39,6 +39,7 @@ REPORTS = {
     "hotels_without_history": (batch.hotels_without_history, quality.HOTELS_WITHOUT_HISTORY_SQL),
     "cell_case_mismatch": (batch.cell_case_mismatch, quality.CELL_CASE_MISMATCH_SQL),
     "repeated_messages": (batch.repeated_messages, quality.REPEATED_MESSAGES_SQL),
+    "cell_day_coverage": (batch.cell_day_coverage, quality.CELL_DAY_COVERAGE_SQL),
 }
 
 

@@ -36,6 +36,7 @@ CASES = {
     "hotels_without_history": (batch.hotels_without_history, quality.HOTELS_WITHOUT_HISTORY_SQL),
     "cell_case_mismatch": (batch.cell_case_mismatch, quality.CELL_CASE_MISMATCH_SQL),
     "repeated_messages": (batch.repeated_messages, quality.REPEATED_MESSAGES_SQL),
+    "cell_day_coverage": (batch.cell_day_coverage, quality.CELL_DAY_COVERAGE_SQL),
     "stream_enrich_typed": (stream_jobs.stream_enrich_typed, enrich.ENRICH_ASOF_SQL),
     "stream_daily_mean": (stream_jobs.stream_daily_mean, weather.DAILY_MEAN_SQL),
     "stream_cell_history": (stream_jobs.stream_cell_history, weather.CELL_HISTORY_SQL),

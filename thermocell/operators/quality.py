@@ -124,6 +124,36 @@ def hot_cells(readings: DataFrame, hotels: DataFrame, top: int = 10) -> DataFram
     )
 
 
+def cell_day_coverage(readings: DataFrame) -> DataFrame:
+    """Per weather cell: readings, distinct days, the first and last day
+    written as yyyy-mm-dd, and how many calendar days in that span have no
+    reading -- gaps where a station stopped sending.
+
+    (geohash, readings, days, first_day, last_day, missing_days); the span
+    and gaps count only standard days (null when a cell has none).
+    """
+    msgs = one_per_seq(readings.where(F.col("geohash").isNotNull()).select("seq", "geohash", "wthr_date"))
+    day = F.col("wthr_date")
+    standard = day.isNotNull() & (F.length(day) == 10) & day.rlike(ISO_DAY)
+    as_date = F.when(standard, F.try_to_date(day, "yyyy-MM-dd"))
+    per_cell = msgs.groupBy("geohash").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct("wthr_date").alias("days"),
+        F.min(F.when(as_date.isNotNull(), day)).alias("first_day"),
+        F.max(F.when(as_date.isNotNull(), day)).alias("last_day"),
+        F.countDistinct(as_date).alias("__dated"),
+    )
+    span = F.datediff(F.to_date("last_day"), F.to_date("first_day")) + F.lit(1)
+    return per_cell.select(
+        "geohash",
+        "readings",
+        "days",
+        "first_day",
+        "last_day",
+        F.when(F.col("first_day").isNotNull(), span - F.col("__dated")).cast("long").alias("missing_days"),
+    )
+
+
 def repeated_messages(tables: dict[str, DataFrame]) -> DataFrame:
     """(source, seq, copies) for each seq landed more than once in a table.
 
@@ -181,6 +211,18 @@ SELECT CAST(row_number() OVER (ORDER BY t.readings DESC, t.geohash) AS INTEGER)
 FROM t LEFT JOIN h ON h.geohash = t.geohash
 """
 
+CELL_DAY_COVERAGE_SQL = """
+WITH m AS (SELECT DISTINCT seq, geohash, wthr_date FROM weather_obs WHERE geohash IS NOT NULL),
+     d AS (SELECT *, CASE WHEN regexp_full_match(wthr_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                          THEN try_strptime(wthr_date, '%Y-%m-%d')::DATE END AS dt FROM m)
+SELECT geohash, count(*) AS readings, count(DISTINCT wthr_date) AS days,
+       min(CASE WHEN dt IS NOT NULL THEN wthr_date END) AS first_day,
+       max(CASE WHEN dt IS NOT NULL THEN wthr_date END) AS last_day,
+       CASE WHEN min(dt) IS NOT NULL
+            THEN CAST(date_diff('day', min(dt), max(dt)) + 1 - count(DISTINCT dt) AS BIGINT) END AS missing_days
+FROM d GROUP BY geohash
+"""
+
 REPEATED_MESSAGES_SQL = """
 SELECT 'weather_obs' AS source, seq, count(*) AS copies FROM weather_obs GROUP BY seq HAVING count(*) > 1
 UNION ALL

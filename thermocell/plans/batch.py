@@ -308,6 +308,10 @@ def cell_case_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cell_case_mismatch(readings, hotels)
 
 
+def cell_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cell_day_coverage(tables.weather_obs(spark, data_dir))
+
+
 def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [tables.WEATHER_OBS, tables.HOTEL_ARRIVALS, tables.WEATHER_MSGS, tables.HOTEL_MSGS]
     return quality.repeated_messages({n: tables.read_table(spark, data_dir, n).select("seq") for n in names})
