@@ -9,9 +9,9 @@ day, and a hotel is emitted with the history as it stands at that point.
 
 The per-cell state holds one (day, count, sum) per day the cell has seen,
 so it is bounded by the calendar, not by the number of readings.  Work per
-trigger is vectorised with numpy: the readings before every hotel, for every
-day, come from one `searchsorted` over a (day, position) key, so a trigger
-costs O(rows log rows + hotels x days log rows) per cell.
+trigger is vectorised with numpy: readings are sorted once by (day, arrival
+position) and, per day, one `searchsorted` places every hotel among that
+day's readings, so a trigger costs O(rows log rows + hotels x days) per cell.
 """
 
 from __future__ import annotations
@@ -86,21 +86,22 @@ def histories_at(
 ) -> tuple[np.ndarray, np.ndarray]:
     """(counts, sums), one row per position in `at` and one column per day:
     the state in `totals` plus the readings (day index, position, °C) that
-    come before that position.  One sorted key (day, position) answers the
-    whole grid with a single `searchsorted`."""
+    come before that position.  Readings are sorted once by (day, position);
+    each day's slice is summed on its own, so one day's total never comes
+    from the difference of two large running sums."""
     width = len(days)
     counts = np.tile(np.array([totals.get(d, (0, 0.0))[0] for d in days], dtype=np.int64), (len(at), 1))
     sums = np.tile(np.array([totals.get(d, (0, 0.0))[1] for d in days], dtype=np.float64), (len(at), 1))
     if len(day_idx):
-        stride = int(max(pos.max(initial=0), at.max(initial=0))) + 1
-        key = day_idx * stride + pos
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        prefix = np.concatenate([[0.0], np.cumsum(temps[order])])
-        starts = np.searchsorted(key, np.arange(width) * stride, side="left")
-        upto = np.searchsorted(key, np.arange(width)[None, :] * stride + at[:, None], side="left")
-        counts += upto - starts[None, :]
-        sums += prefix[upto] - prefix[starts][None, :]
+        order = np.lexsort((pos, day_idx))
+        sorted_days, sorted_pos, sorted_temps = day_idx[order], pos[order], temps[order]
+        bounds = np.searchsorted(sorted_days, np.arange(width + 1), side="left")
+        for i in np.nonzero(bounds[1:] > bounds[:-1])[0]:
+            lo, hi = bounds[i], bounds[i + 1]
+            before = np.searchsorted(sorted_pos[lo:hi], at, side="left")
+            prefix = np.concatenate([[0.0], np.cumsum(sorted_temps[lo:hi])])
+            counts[:, i] += before
+            sums[:, i] += prefix[before]
     return counts, sums
 
 
