@@ -26,7 +26,23 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 100_000
 
 
-def bucket_width(frames: list[DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+class BucketPlan(int):
+    """A bucket width in `seq` units that also knows how many buckets the
+    data spans; `single` means every message falls in one bucket."""
+
+    buckets: int = 1
+
+    def __new__(cls, width: int, buckets: int = 1):
+        plan = super().__new__(cls, width)
+        plan.buckets = buckets
+        return plan
+
+    @property
+    def single(self) -> bool:
+        return self.buckets <= 1
+
+
+def bucket_width(frames: list[DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET) -> BucketPlan:
     """Width in `seq` units of arrival-order buckets over `frames`.
 
     Runs one small aggregate (min, max and count of `seq`) and brings back
@@ -38,9 +54,16 @@ def bucket_width(frames: list[DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET
         seqs = part if seqs is None else seqs.unionByName(part)
     row = seqs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
     if row["n"] == 0 or row["lo"] is None:
-        return 1
+        return BucketPlan(1, 1)
     buckets = max(1, min(MAX_BUCKETS, math.ceil(row["n"] / rows_per_bucket)))
-    return max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
+    width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
+    spanned = (row["hi"] // width) - (row["lo"] // width) + 1
+    return BucketPlan(width, spanned)
+
+
+def is_single(width) -> bool:
+    """True when `width` is a plan known to put all messages in one bucket."""
+    return isinstance(width, BucketPlan) and width.single
 
 
 def seq_bucket(seq: Column, width: int) -> Column:
