@@ -128,3 +128,8 @@ def test_weather_export_round_trip_and_non_finite_fails(spark):
     bad = spark.createDataFrame([(3, float("nan"), 0.0, 0.0, 0.0, "d", "a")], schemas.WEATHER)
     with pytest.raises(PySparkException, match="non-finite"):
         bad.select(codec.encode_weather(*cols)).collect()
+
+
+def test_kafka_frame_of_messages(spark):
+    msgs = spark.createDataFrame([(1, "u176", '{"Id":1}')], "seq long, msg_key string, value string")
+    assert [tuple(r) for r in feeds.to_kafka(msgs).collect()] == [("u176", '{"Id":1}')]

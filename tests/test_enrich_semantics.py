@@ -149,3 +149,10 @@ def test_interleaving_across_many_hotels_matches_brute_force(spark):
         expect = [(d, seen[d][1] / seen[d][0]) for d in sorted(seen)]
         assert [d for d, _ in got[hseq]] == [d for d, _ in expect]
         assert all(close(a, b) for (_, a), (_, b) in zip(got[hseq], expect))
+
+
+def test_flatten_gives_one_row_per_record_and_keeps_empty(spark):
+    r = readings(spark, [(1, "a", "d1", 2.0), (2, "a", "d2", 4.0)])
+    h = hotels(spark, [(3, 10, "a"), (4, 11, "b")])
+    rows = sorted((x["seq"], x["day"], x["temperature"]) for x in enrich.flatten(enrich.enrich_asof(r, h)).collect())
+    assert rows == [(3, "d1", 2.0), (3, "d2", 4.0), (4, None, None)]

@@ -38,8 +38,6 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-REASONS = ["null", "not_object", "bad_number", "no_day"]
-
 NON_FINITE_ERROR = "a non-finite number cannot be written as JSON"
 
 _LONG_MIN = -9223372036854775808

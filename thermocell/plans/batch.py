@@ -181,12 +181,6 @@ def _enrich_feeds(spark: SparkSession, data_dir: str, job: str, as_of: bool) ->
     return spark.read.parquet(f"{out}/results").select(*schemas.HOTEL_COLUMNS)
 
 
-def decode_results(messages: DataFrame) -> DataFrame:
-    """Typed enriched hotels back from result messages."""
-    d = messages.select("seq", codec.decode_hotel(F.col("value")).alias("d"))
-    return d.select("seq", *[f"d.{c}" for c in schemas.HOTEL_FIELDS])
-
-
 def batch_enrich_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both raw feeds in arrival order; enrich each hotel as of arrival."""
     return _enrich_feeds(spark, data_dir, "batch_enrich_feeds", as_of=True)

@@ -8,7 +8,6 @@ shared storage; it is read from the session and only set here when unset.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -87,12 +86,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
-
-
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme, for the few checks that look at local files."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -89,15 +89,6 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.OUT_MESSAGE).json(path)
 
 
-def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed feed folder (Parquet files of the message frame) as a stream,
-    read from its first file with a fixed schema."""
-    reader = spark.readStream.schema(schemas.MESSAGE).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
-
-
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, streaming: bool = True) -> DataFrame:
     """A Kafka topic as a message frame, read from the earliest offset.
 
