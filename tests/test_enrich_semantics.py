@@ -1,7 +1,7 @@
 """Enrichment rules on small hand-made feeds.
 
-The first case is the end-to-end example the original job was tested with:
-five readings, then two hotels.  The others pin one rule each: matching,
+The first case is a small end-to-end example: five readings, then two
+hotels.  The others pin one rule each: matching,
 ordering, defaults and arrival-order visibility.
 """
 

@@ -44,7 +44,7 @@ def _id_ok(v) -> bool:
     return d.is_finite() and d == d.to_integral_value() and -(2**63) <= d <= 2**63 - 1
 
 
-def reference_reason(value, feed):
+def plain_reason(value, feed):
     """Status reason of one message, decided with the json module."""
     if value is None:
         return "null"
@@ -82,7 +82,7 @@ def test_feed_validate_matches_plain_decoder(spark, mid_dir):
     for feed, table in [("weather", "weather_msgs"), ("hotel", "hotel_msgs")]:
         rows = duckdb.sql(f"SELECT DISTINCT seq, value FROM '{mid_dir}/{table}.parquet'").fetchall()
         for seq, value in rows:
-            reason = reference_reason(value, feed)
+            reason = plain_reason(value, feed)
             if reason is not None:
                 status = "bad"
             else:

@@ -2,7 +2,7 @@
 
 Its weather table holds readings with a cell but no day, so every job that
 aggregates readings must stop; the reports and the raw-feed jobs must run
-and, where reference SQL exists, agree with it.
+and, where an SQL statement of the result exists, agree with it.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Queries against reference SQL run by DuckDB over the same landed tables."""
+"""Queries against SQL statements of the same results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ def duck(small_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, small_dir, duck, name):
+def test_query_matches_sql(spark, small_dir, duck, name):
     job, sql = CASES[name]
     df = job(spark, small_dir)
     got = sorted((tuple(norm(r[c]) for c in df.columns) for r in df.collect()), key=rounded_key)

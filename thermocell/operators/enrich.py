@@ -126,8 +126,8 @@ def flatten(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB and Spark) over the landed tables, one row per
-# hotel message and history day (null day for an empty history).
+# The same results as SQL over the landed tables (DuckDB), for tests: one
+# row per hotel message and history day (null day for an empty history).
 ENRICH_ASOF_FLAT_SQL = """
 WITH w AS (SELECT DISTINCT seq, avg_tmpr_c, wthr_date, geohash FROM weather_obs WHERE geohash IS NOT NULL),
      h AS (SELECT DISTINCT seq, id, geohash FROM hotel_arrivals WHERE geohash IS NOT NULL)

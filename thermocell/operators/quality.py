@@ -171,7 +171,7 @@ def repeated_messages(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB and Spark) over the landed tables.
+# The same results as SQL over the landed tables (DuckDB), for tests.
 LATE_READINGS_SQL = """
 WITH w AS (SELECT DISTINCT seq, wthr_date, geohash FROM weather_obs WHERE geohash IS NOT NULL),
      r AS (SELECT seq, geohash, wthr_date,

@@ -134,7 +134,7 @@ def readings_before(readings: DataFrame, cutoff: int) -> DataFrame:
     return readings.where(F.col("seq") < F.lit(cutoff))
 
 
-# Reference SQL (DuckDB and Spark) over the landed tables.
+# The same results as SQL over the landed tables (DuckDB), for tests.
 DAILY_MEAN_SQL = """
 SELECT geohash, wthr_date AS day, count(*) AS readings,
        sum(coalesce(avg_tmpr_c, 0.0)) AS temperature_sum,
