@@ -12,9 +12,11 @@ from thermocell import schemas
 from thermocell.functions import codec
 from thermocell.sources import feeds
 
+# Messages below are made up for the test, including the deliberately
+# malformed payloads.
 PARIS_QUOTED = (
-    '{"Id":"3427383902209","Name":"H tel Barri re Le Fouquet s","Country":"FR","City":"Paris",'
-    '"Address":"46 Avenue George V 8th arr 75008 Paris France","Latitude":"48.8710709","Longitude":"2.3013119",'
+    '{"Id":"3427383902209","Name":"Example Hotel","Country":"FR","City":"Paris",'
+    '"Address":"1 Example Street","Latitude":"48.8710709","Longitude":"2.3013119",'
     '"Geohash":"u09w","TemperatureRecords":[{"Day":"2017-09-04","Temperature":"24.123"},'
     '{"Day":"2017-08-04","Temperature":"28.123"}]}'
 )
