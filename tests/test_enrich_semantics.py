@@ -1,8 +1,9 @@
 """Enrichment rules on small hand-made feeds.
 
 The first case is a small end-to-end example: five readings, then two
-hotels.  All readings and hotels here are made up for the tests.  The others pin one rule each: matching,
-ordering, defaults and arrival-order visibility.
+hotels.  The others pin one rule each: matching, ordering, defaults and
+arrival-order visibility.  All readings and hotels here are made up for the
+tests.
 """
 
 from __future__ import annotations
