@@ -84,3 +84,27 @@ def test_query_matches_sql(spark, small_dir, duck, name):
     assert len(got) == len(expect)
     bad = [(a, b) for a, b in zip(got, expect) if not same(a, b)]
     assert not bad, bad[:3]
+
+
+@pytest.mark.parametrize("flat", [False, True])
+def test_many_bucket_path_matches_sql(spark, small_dir, duck, tmp_path, flat):
+    """The path large inputs take: many arrival buckets, intermediates written
+    once to a scratch folder."""
+    from thermocell.operators.scan import BucketPlan
+    from thermocell.sources import tables
+
+    readings = tables.weather_obs(spark, small_dir)
+    hotels = tables.hotel_arrivals(spark, small_dir)
+    span = duck.execute("SELECT max(seq) - min(seq) + 1 FROM weather_obs").fetchall()[0][0]
+    plan = BucketPlan(max(1, span // 12), 12)
+    if flat:
+        df = enrich.enrich_asof_flat(readings, hotels, plan, str(tmp_path / "scratch"))
+        sql = enrich.ENRICH_ASOF_FLAT_SQL
+    else:
+        df = enrich.enrich_asof(readings, hotels, plan, str(tmp_path / "scratch"))
+        sql = enrich.ENRICH_ASOF_SQL
+    assert os.path.isdir(tmp_path / "scratch" / "ranked")
+    got = sorted((tuple(norm(r[c]) for c in df.columns) for r in df.collect()), key=rounded_key)
+    expect = sorted((tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall()), key=rounded_key)
+    assert len(got) == len(expect)
+    assert all(same(a, b) for a, b in zip(got, expect))
