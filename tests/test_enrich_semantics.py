@@ -157,3 +157,25 @@ def test_flatten_gives_one_row_per_record_and_keeps_empty(spark):
     h = hotels(spark, [(3, 10, "a"), (4, 11, "b")])
     rows = sorted((x["seq"], x["day"], x["temperature"]) for x in enrich.flatten(enrich.enrich_asof(r, h)).collect())
     assert rows == [(3, "d1", 2.0), (3, "d2", 4.0), (4, None, None)]
+
+
+def test_enrichment_drift_matches_brute_force(spark, small_dir):
+    from thermocell.plans import batch
+
+    enriched = {r["seq"]: r for r in batch.enrich_asof(spark, small_dir).collect()}
+    got = {r["seq"]: r for r in batch.hotel_enrichment_drift(spark, small_dir).collect()}
+    by_id = {}
+    for seq in sorted(enriched):
+        by_id.setdefault(enriched[seq]["id"], []).append(seq)
+    expect = {}
+    for seqs in by_id.values():
+        for prev, cur in zip(seqs, seqs[1:]):
+            a = {x["day"]: x["temperature"] for x in enriched[cur]["temperature_records"]}
+            b = {x["day"]: x["temperature"] for x in enriched[prev]["temperature_records"]}
+            expect[cur] = (prev, len(a), len(a.keys() - b.keys()), len(b.keys() - a.keys()),
+                           sum(1 for d in a.keys() & b.keys() if a[d] != b[d]))
+    assert set(got) == set(expect)
+    for seq, (prev, days, added, removed, changed) in expect.items():
+        r = got[seq]
+        assert (r["prev_seq"], r["days"], r["days_added"], r["days_removed"], r["days_changed"]) == (
+            prev, days, added, removed, changed)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from thermocell import schemas
 from thermocell.operators import asof
@@ -118,6 +119,46 @@ def hotel_current_snapshot(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     return enrich_snapshot(readings, latest_message_per_id(hotels))
 
 
+def enrichment_drift(enriched: DataFrame) -> DataFrame:
+    """How a hotel's enrichment changed from its previous message.
+
+    For each enriched hotel message that follows an earlier enriched message
+    of the same id: (seq, id, prev_seq, geohash, prev_geohash, days,
+    days_added, days_removed, days_changed) -- days in its history, days
+    new since the previous message, days no longer present (a changed cell),
+    and days present in both whose mean changed.  Set differences are
+    hash-based, so each comparison is linear in the history length.
+    """
+    w = Window.partitionBy("id").orderBy("seq")
+    paired = enriched.select(
+        "seq",
+        "id",
+        "geohash",
+        "temperature_records",
+        F.lag("seq").over(w).alias("prev_seq"),
+        F.lag("geohash").over(w).alias("prev_geohash"),
+        F.lag("temperature_records").over(w).alias("__prev"),
+    ).where(F.col("prev_seq").isNotNull())
+    cur_days, prev_days = F.col("temperature_records.day"), F.col("__prev.day")
+
+    def day_means(col: str):
+        return F.transform(col, lambda r: F.struct(r["day"].alias("d"), r["temperature"].alias("t")))
+
+    added = F.size(F.array_except(cur_days, prev_days))
+    differing = F.size(F.array_except(day_means("temperature_records"), day_means("__prev")))
+    return paired.select(
+        "seq",
+        "id",
+        "prev_seq",
+        "geohash",
+        "prev_geohash",
+        F.size("temperature_records").alias("days"),
+        added.alias("days_added"),
+        F.size(F.array_except(prev_days, cur_days)).alias("days_removed"),
+        (differing - added).alias("days_changed"),
+    )
+
+
 def flatten(enriched: DataFrame) -> DataFrame:
     """One row per record of an enriched hotel table; `[]` gives one null row."""
     rec = F.explode_outer("temperature_records").alias("r")

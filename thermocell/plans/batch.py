@@ -81,6 +81,13 @@ def hotel_latest_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def hotel_enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each re-sent hotel's as-of history changed since its previous message."""
+    readings, hotels = _inputs(spark, data_dir)
+    enriched = enrich.enrich_asof(readings, hotels, _width(spark, data_dir), new_job_dir(spark, "drift"))
+    return enrich.enrichment_drift(enriched)
+
+
 def hotel_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hotel id with its latest details and full cell history,
     upserted into a table keyed by id."""
