@@ -6,8 +6,9 @@ column.  Readers return the rows as landed, and each operator keeps one row
 per `seq` (`one_per_seq`) after its own projection and filters: because
 copies are equal, the order does not change the result, and it lets column
 pruning and filters reach the Parquet scan.  Dropping copies is a shuffle
-keyed by `seq`, which spreads evenly whatever the cell skew; the map-side
-partial aggregate already drops copies that land in the same file split.
+keyed by the message (its `seq` and values), which spreads evenly whatever
+the cell skew; the map-side partial aggregate already drops copies that
+land in the same file split.
 """
 
 from __future__ import annotations
@@ -42,8 +43,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
-    """Keep one row per message; rows sharing `seq` are copies of one message."""
-    return df.dropDuplicates(["seq"])
+    """Keep one row per message; rows sharing `seq` are copies of one message.
+
+    Copies are equal in every column, so the distinct rows of any projection
+    that includes `seq` are exactly one row per message.  `distinct()` plans
+    a hash aggregate with no buffers, where dropping duplicates by `seq`
+    alone would keep first values of the other columns and fall back to a
+    sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def weather_obs(spark: SparkSession, data_dir: str) -> DataFrame:
