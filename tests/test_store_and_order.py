@@ -1,0 +1,61 @@
+"""Exact order statistics, the versioned upsert store, and cut-off histories."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from thermocell.operators import accumulate, weather
+from thermocell.plans import batch, order
+from thermocell.sources import tables
+from thermocell.sources.store import VersionedTable
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 1000, 5001])
+def test_lower_median_matches_sorting(spark, n, monkeypatch):
+    # Few candidates allowed, so the narrowing rounds run even on small input.
+    monkeypatch.setattr(order, "MAX_CANDIDATES", 50)
+    rnd = random.Random(n)
+    values = [rnd.randrange(0, 10**12) for _ in range(n)]
+    values += values[: n // 3]  # repeated values count once
+    df = spark.createDataFrame([(v,) for v in values], "seq long")
+    distinct = sorted(set(values))
+    assert order.lower_median(df, "seq") == distinct[(len(distinct) - 1) // 2]
+
+
+def test_kth_smallest_at_the_ends(spark, monkeypatch):
+    monkeypatch.setattr(order, "MAX_CANDIDATES", 20)
+    df = spark.range(0, 3000).select((F.col("id") * 7).alias("seq"))
+    assert order.kth_smallest_distinct(df, "seq", 0) == 0
+    assert order.kth_smallest_distinct(df, "seq", 2999) == 2999 * 7
+    assert order.kth_smallest_distinct(df, "seq", 1234) == 1234 * 7
+
+
+def test_store_applies_each_increment_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "acc"))
+    inc = spark.createDataFrame([("a", "d1", 2, 3.0)], "geohash string, day string, readings long, temperature_sum double")
+    assert table.apply("one", inc, accumulate.merge_daily)
+    assert table.apply("two", inc, accumulate.merge_daily)
+    assert not table.apply("two", inc, accumulate.merge_daily)
+    assert [v[1] for v in table.versions()] == ["one", "two"]
+    row = table.current().collect()[0]
+    assert (row["readings"], row["temperature_sum"]) == (4, 6.0)
+
+
+def test_latest_merge_keeps_largest_seq(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "latest"))
+    first = spark.createDataFrame([(1, 10, "a"), (2, 11, "b")], "seq long, id long, geohash string")
+    second = spark.createDataFrame([(5, 10, "c"), (0, 11, "z")], "seq long, id long, geohash string")
+    table.apply("1", first, accumulate.merge_latest("id"))
+    table.apply("2", second, accumulate.merge_latest("id"))
+    assert sorted(tuple(r) for r in table.current().collect()) == [(2, 11, "b"), (5, 10, "c")]
+
+
+def test_history_cut_after_every_reading_is_the_full_history(spark, small_dir):
+    readings = tables.weather_obs(spark, small_dir)
+    top = readings.agg(F.max("seq")).collect()[0][0] + 1
+    cut = {r["geohash"]: r["temperature_records"] for r in batch.cell_history_at_seq(spark, small_dir, top).collect()}
+    full = {r["geohash"]: r["temperature_records"] for r in weather.cell_history(weather.daily_mean(readings)).collect()}
+    assert cut == full
