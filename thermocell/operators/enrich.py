@@ -69,8 +69,7 @@ def enrich_asof(
     hotel_cols = hotels_by_cell(hotels, ["seq", "geohash", *PAYLOAD])
     if width is None:
         width = bucket_width([values, hotel_cols])
-    versions, hotel_rows = asof.as_of_versions(values, hotel_cols, width, scratch)
-    nested = asof.hotel_histories(versions, hotel_rows)
+    nested = asof.hotel_histories(asof.as_of_served(values, hotel_cols, width, scratch))
     return _hotel_output(nested.select("seq", "geohash", "__hotel.*", "temperature_records"), F.col("temperature_records"))
 
 
@@ -83,8 +82,7 @@ def enrich_asof_flat(
     hotel_cols = hotels_by_cell(hotels, ["seq", "geohash", "id"])
     if width is None:
         width = bucket_width([values, hotel_cols])
-    versions, hotel_rows = asof.as_of_versions(values, hotel_cols, width, scratch)
-    rows = asof.hotel_history_rows(versions, hotel_rows)
+    rows = asof.hotel_history_rows(asof.as_of_served(values, hotel_cols, width, scratch))
     return rows.select("seq", F.col("__hotel.id").alias("id"), "geohash", "day", "temperature")
 
 
