@@ -42,8 +42,15 @@ class LanguageModel:
                 tally = tallies[length][lang]
                 for group in letter_groups(word, length):
                     tally[group] += n
-        # By length, words at 0: the row of each group, and log frequencies per language.
-        self.rows, self.logs = zip(*map(self._log_frequencies, tallies), strict=True)
+        # By length, words at 0: each group's row in the log frequencies per language.
+        self.rows: list[dict[str, int]] = []
+        logs = [np.zeros((0, len(self.languages)), dtype=np.float32)]
+        for tally in tallies:
+            rows, own = self._log_frequencies(tally)
+            before = sum(map(len, logs))
+            self.rows.append({group: before + row for group, row in rows.items()})
+            logs.append(own)
+        self.logs = np.concatenate(logs)
 
     def _log_frequencies(self, tally: dict[str, dict[str, int]]) -> tuple[dict[str, int], np.ndarray]:
         rows = {group: i for i, group in enumerate(dict.fromkeys(g for own in tally.values() for g in own))}
@@ -53,16 +60,17 @@ class LanguageModel:
             seen[[rows[g] for g in own], column] += np.fromiter(own.values(), dtype=np.float64, count=len(own))
         return rows, np.log(seen / seen.sum(axis=0)).astype(np.float32)
 
-    def word(self, word: str) -> np.ndarray:
-        """Log frequency of a known word; else the mean of its longest known letter groups."""
+    def rows_of(self, word: str) -> list[int]:
+        """The row of a known word, else those of its longest known letter groups."""
         row = self.rows[0].get(word)
         if row is not None:
-            return self.logs[0][row]
+            return [row]
         for length in range(LONGEST, 0, -1):
-            known = [row for g in letter_groups(word, length) if (row := self.rows[length].get(g)) is not None]
-            if known:
-                return self.logs[length][known].mean(axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+            known = self.rows[length]
+            found = [known[group] for group in letter_groups(word, length) if group in known]
+            if found:
+                return found
+        return []
 
 
 class Predictor:
@@ -75,16 +83,25 @@ class Predictor:
         self.used = 0
 
     def _learn(self, pieces: set[str]) -> None:
-        """Row 0 is for pieces without letters."""
+        """Sum up the words of each new piece, each by the mean of its rows.
+        Pieces without letters share row 0, which stays zero."""
+        rows, weights, starts = [], [], []
+        first = self.used + 1
         for piece in pieces:
-            words = LETTERS(piece)
-            row = 0
-            if words:
-                row = self.used = self.used + 1
-                if row == len(self.rows):
-                    self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-                self.rows[row] = sum(map(self.model.word, words))
-            self.memo[piece] = row
+            own = [found for word in LETTERS(piece) if (found := self.model.rows_of(word))]
+            if own:
+                self.used += 1
+                starts.append(len(rows))
+                for found in own:
+                    rows += found
+                    weights += [1 / len(found)] * len(found)
+            self.memo[piece] = self.used if own else 0
+        if not starts:
+            return
+        while self.used >= len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        logs = self.model.logs[rows] * np.array(weights, dtype=np.float32)[:, None]
+        self.rows[first : self.used + 1] = np.add.reduceat(logs, starts)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         pieces = text.lower().split() if text else []
@@ -93,7 +110,7 @@ class Predictor:
             self.used, self.rows = 0, self.rows[:MEMO_WORDS]
         self._learn(set(pieces).difference(self.memo))
         found = np.fromiter(map(self.memo.__getitem__, pieces), dtype=np.int64, count=len(pieces))
-        if not found.any() or not self.model.languages:
+        if not self.model.languages or not (found.any() or LETTERS(text or "")):
             return UNKNOWN, 0.0
         logs = self.rows[found].sum(axis=0, dtype=np.float64)
         best = int(logs.argmax())
@@ -130,7 +147,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     probability of the predicted language against the others.
 
     A text that is null, empty or without letters gets `und` and 0, as does
-    every text if the model has learnt no language.  Repeated rows are
+    every text if the model has learnt no language.  Letters that no language
+    has taught leave all languages equally likely; the first one is named.  Repeated rows are
     predicted each; other columns, a lang among them, are ignored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
