@@ -14,13 +14,13 @@ from thermocell.sources import feeds
 
 # Messages below are made up for the test, including the deliberately
 # malformed payloads.
-PARIS_QUOTED = (
-    '{"Id":"3427383902209","Name":"Example Hotel","Country":"FR","City":"Paris",'
-    '"Address":"1 Example Street","Latitude":"48.8710709","Longitude":"2.3013119",'
-    '"Geohash":"u09w","TemperatureRecords":[{"Day":"2017-09-04","Temperature":"24.123"},'
-    '{"Day":"2017-08-04","Temperature":"28.123"}]}'
+HOTEL_QUOTED = (
+    '{"Id":"7001","Name":"Hotel One","Country":"NL","City":"Westdorp",'
+    '"Address":"12 Canal Row","Latitude":"52.25","Longitude":"4.75",'
+    '"Geohash":"u179","TemperatureRecords":[{"Day":"2017-02-03","Temperature":"3.5"},'
+    '{"Day":"2017-01-30","Temperature":"-1.25"}]}'
 )
-WEATHER_BARE = '{"lng":35.3863,"lat":-24.0204,"avg_tmpr_f":73.3,"avg_tmpr_c":22.9,"wthr_date":"2016-10-19","geohash":"kg9p"}'
+WEATHER_BARE = '{"lng":4.5,"lat":52.5,"avg_tmpr_f":50.0,"avg_tmpr_c":10.0,"wthr_date":"2017-04-01","geohash":"u173"}'
 
 
 def decode(spark, values, kind):
@@ -30,19 +30,19 @@ def decode(spark, values, kind):
 
 
 def test_hotel_with_quoted_numbers_and_nested_records(spark):
-    row = decode(spark, [PARIS_QUOTED], "hotel")[0]
+    row = decode(spark, [HOTEL_QUOTED], "hotel")[0]
     assert row["reason"] is None
-    assert row["id"] == 3427383902209
-    assert row["latitude"] == 48.8710709 and row["longitude"] == 2.3013119
-    assert row["geohash"] == "u09w"
+    assert row["id"] == 7001
+    assert row["latitude"] == 52.25 and row["longitude"] == 4.75
+    assert row["geohash"] == "u179"
     recs = [(r["day"], r["temperature"], r["geohash"]) for r in row["temperature_records"]]
-    assert recs == [("2017-09-04", 24.123, None), ("2017-08-04", 28.123, None)]
+    assert recs == [("2017-02-03", 3.5, None), ("2017-01-30", -1.25, None)]
 
 
 def test_weather_with_bare_numbers(spark):
     row = decode(spark, [WEATHER_BARE], "weather")[0]
     got = [row[c] for c in ["lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date", "geohash", "reason"]]
-    assert got == [35.3863, -24.0204, 73.3, 22.9, "2016-10-19", "kg9p", None]
+    assert got == [4.5, 52.5, 50.0, 10.0, "2017-04-01", "u173", None]
 
 
 def test_absent_numbers_are_zero_and_unknown_names_ignored(spark):
@@ -62,6 +62,14 @@ def test_absent_numbers_are_zero_and_unknown_names_ignored(spark):
         ("[{}]", "not_object"),
         ('{"lng":4.39,"avg_tmpr_c":-0.7', "not_object"),
         ('{"lng":1} trailing', "not_object"),
+        ('{"lng":1} {"x":1}', "not_object"),
+        ('{"lng":1}x}', "not_object"),
+        ('{"lng":1},{"lng":2}', "not_object"),
+        ('\n\t{"avg_tmpr_c":1}\r\n', None),
+        ('{"avg_tmpr_c":"12d"}', "bad_number"),
+        ('{"avg_tmpr_c":"12f"}', "bad_number"),
+        ('{"avg_tmpr_c":"0x1p3"}', "bad_number"),
+        ('{"avg_tmpr_c":"1e1"}', None),
         ('{"avg_tmpr_c":"NaN","wthr_date":"d","geohash":"a"}', "bad_number"),
         ('{"avg_tmpr_c":"n/a","wthr_date":"d","geohash":"a"}', "bad_number"),
         ('{"lat":true}', "bad_number"),
@@ -79,6 +87,8 @@ def test_weather_reasons(spark, value, reason):
         ('{"Latitude":"abc"}', "bad_number"),
         ('{"Id":"not-an-id"}', "bad_number"),
         ('{"Id":"1.5"}', "bad_number"),
+        ('{"Id":"1.0000001"}', "bad_number"),
+        ('{"Id":"1e3"}', None),
         ('{"Id":"12345678901234567890"}', "bad_number"),
         ('{"TemperatureRecords":[1]}', "bad_number"),
         ('{"TemperatureRecords":[{"Day":"d","Temperature":"x"}]}', "bad_number"),
@@ -98,9 +108,9 @@ def test_empty_records_stay_empty_and_absent_stays_null(spark):
 
 
 def test_hotel_export_round_trip(spark):
-    recs = [("2017-09-04", 24.123, None), ("d2", -1.5, "u09w")]
+    recs = [("2017-02-03", 3.5, None), ("d2", -1.5, "u179")]
     data = [
-        (1, 3427383902209, "Café \"Q\"", "FR", None, "x", 48.8710709, 2.3013119, "u09w", recs),
+        (1, 7001, "Café \"Q\"", "FR", None, "x", 52.25, 4.75, "u179", recs),
         (2, 5, None, None, None, None, None, None, None, []),
         (3, 6, "n", "c", "t", "a", 1.0, 2.0, "", None),
     ]
@@ -120,12 +130,12 @@ def test_hotel_export_round_trip(spark):
 
 
 def test_weather_export_round_trip_and_non_finite_fails(spark):
-    data = [(1, 1.0, 2.0, 3.0, None, "2016-10-19", "kg9p"), (2, None, None, None, -0.1, None, None)]
+    data = [(1, 1.0, 2.0, 3.0, None, "2017-04-01", "u173"), (2, None, None, None, -0.1, None, None)]
     df = spark.createDataFrame(data, schemas.WEATHER)
     cols = [F.col(c) for c in feeds.WEATHER_TYPED[1:]]
     msgs = df.select("seq", codec.encode_weather(*cols).alias("value"))
     back = {r["seq"]: r for r in feeds.decode_weather_feed(msgs).collect()}
-    assert back[1]["avg_tmpr_c"] == 0.0 and back[1]["geohash"] == "kg9p"
+    assert back[1]["avg_tmpr_c"] == 0.0 and back[1]["geohash"] == "u173"
     assert back[2]["avg_tmpr_c"] == -0.1 and back[2]["reason"] is None
     bad = spark.createDataFrame([(3, float("nan"), 0.0, 0.0, 0.0, "d", "a")], schemas.WEATHER)
     with pytest.raises(PySparkException, match="non-finite"):

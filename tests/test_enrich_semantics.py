@@ -14,25 +14,26 @@ from pyspark.errors import PySparkException
 from helpers import close, histories, hotels, readings
 from thermocell.operators import enrich, weather
 
-GOLDEN_READINGS = [
-    (1, "u176", "2016-10-23", 20.9),
-    (2, "u176", "2016-10-23", 21.9),
-    (3, "u176", "2016-10-24", 59.9),
-    (4, "u09w", "2016-10-23", 24.4),
-    (5, "u09w", "2016-10-23", 20.4),
+TWO_CELLS_READINGS = [
+    (1, "u173", "2017-04-01", 8.0),
+    (2, "u173", "2017-04-01", 11.0),
+    (3, "u173", "2017-04-02", -3.0),
+    (4, "u179", "2017-04-01", 1.0),
+    (5, "u179", "2017-04-01", 2.0),
+    (6, "u179", "2017-04-01", 6.0),
 ]
-GOLDEN_HOTELS = [(6, 3418793967624, "u176"), (7, 3427383902209, "u09w")]
+TWO_CELLS_HOTELS = [(7, 7001, "u173"), (8, 7002, "u179")]
 
 
 @pytest.mark.parametrize("form", ["asof", "snapshot"])
-def test_golden_case(spark, form):
-    r, h = readings(spark, GOLDEN_READINGS), hotels(spark, GOLDEN_HOTELS)
+def test_hotels_of_two_cells_after_all_weather(spark, form):
+    r, h = readings(spark, TWO_CELLS_READINGS), hotels(spark, TWO_CELLS_HOTELS)
     out = enrich.enrich_asof(r, h) if form == "asof" else enrich.enrich_snapshot(r, h)
     got = histories(out)
-    assert got[6] == [("2016-10-23", (20.9 + 21.9) / 2), ("2016-10-24", 59.9)]
-    assert got[7] == [("2016-10-23", (24.4 + 20.4) / 2)]
+    assert got[7] == [("2017-04-01", 9.5), ("2017-04-02", -3.0)]
+    assert got[8] == [("2017-04-01", 3.0)]
     geo = {x["seq"]: x["geohash"] for x in out.collect()}
-    assert geo == {6: "u176", 7: "u09w"}
+    assert geo == {7: "u173", 8: "u179"}
 
 
 def both(spark, w_rows, h_rows):

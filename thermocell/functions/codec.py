@@ -34,19 +34,14 @@ from thermocell import schemas
 # Parser settings: standard JSON only (no single-quoted names or strings).
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
 }
 
 NON_FINITE_ERROR = "a non-finite number cannot be written as JSON"
 
-_LONG_MIN = -9223372036854775808
-_LONG_MAX = 9223372036854775807
-
 
 def _text_schema(names: list[str]) -> T.StructType:
-    fields = [T.StructField(n, T.StringType()) for n in names]
-    return T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
 WEATHER_TEXT = _text_schema(["lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date", "geohash"])
@@ -54,40 +49,54 @@ HOTEL_TEXT = _text_schema(list(schemas.HOTEL_WIRE.values()))
 RECORD_TEXT = T.StructType([T.StructField(n, T.StringType()) for n in schemas.RECORD_WIRE.values()])
 
 
-def _is_object_text(text: Column) -> Column:
-    trimmed = F.trim(text)
-    return trimmed.startswith("{") & trimmed.endswith("}")
-
-
 def _parse_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """(parsed struct, is-one-object flag) for a message value."""
-    parsed = F.from_json(value, schema, JSON_OPTIONS)
-    ok = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & _is_object_text(value)
+    """(parsed struct, is-one-object flag) for a message value.
+
+    The value is parsed as the only element of a list, so that anything
+    before or after the object is an error instead of being left unread.
+    """
+    items = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    parsed = F.get(items, F.lit(0))
+    ok = (F.size(items) == 1) & parsed.isNotNull() & value.rlike(r"^[ \t\r\n]*\{")
     return parsed, F.coalesce(ok, F.lit(False))
 
 
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number(text: Column) -> Column:
+    """The double that a decimal number's text holds, else null."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def number_value(text: Column) -> Column:
     """A double from a number's text; absent or null is 0."""
-    return F.coalesce(text.try_cast("double"), F.lit(0.0))
+    return F.coalesce(_number(text), F.lit(0.0))
 
 
 def number_is_bad(text: Column) -> Column:
     """True when a number field is present but not a finite number."""
-    d = text.try_cast("double")
-    return text.isNotNull() & (d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf"))))
+    d = _number(text)
+    return text.isNotNull() & (d.isNull() | (F.abs(d) == F.lit(float("inf"))))
+
+
+def _whole(text: Column) -> Column:
+    """The 64-bit whole number that a text holds, else null.  Zeros after the
+    point are cut first: a cast alone would round other digits away."""
+    plain = F.regexp_replace(F.trim(text), r"\.0*$", "")
+    exact = F.when(plain.rlike(r"^[+-]?[0-9]+$"), plain.try_cast("long"))
+    scaled = F.when(plain.rlike(DECIMAL_NUMBER) & plain.rlike("[eE]"), plain.try_cast("decimal(38,18)"))
+    return F.coalesce(exact, F.when(scaled == F.floor(scaled), scaled.try_cast("long")))
 
 
 def id_value(text: Column) -> Column:
     """A 64-bit id from a number's text; absent or null is 0."""
-    return F.coalesce(text.try_cast("decimal(38,6)").try_cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(_whole(text), F.lit(0).cast("long"))
 
 
 def id_is_bad(text: Column) -> Column:
     """True when an Id is present but not a whole number within 64 bits."""
-    d = text.try_cast("decimal(38,6)")
-    whole = d == F.floor(d)
-    in_range = (d >= F.lit(_LONG_MIN)) & (d <= F.lit(_LONG_MAX))
-    return text.isNotNull() & F.coalesce(~(whole & in_range), F.lit(True))
+    return text.isNotNull() & _whole(text).isNull()
 
 
 def _first_reason(cases: list[tuple[Column, str]]) -> Column:

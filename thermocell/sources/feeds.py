@@ -93,8 +93,10 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, stre
     """A Kafka topic as a message frame, read from the earliest offset.
 
     Requires the Spark Kafka connector on the classpath.  Kafka has no
-    cross-topic arrival order, so `seq` is left null: this frame suits the
-    live, independently consumed topics, not the ordered replay.
+    cross-topic arrival order: `seq` only names a message of the topic, by its
+    offset and partition (up to 8,192), so that a redelivered one is known.
+    The frame suits the live, independently consumed topics, not the ordered
+    replay.
     """
     source = spark.readStream if streaming else spark.read
     raw = (
@@ -105,7 +107,7 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, stre
         .load()
     )
     return raw.select(
-        F.lit(None).cast("long").alias("seq"),
+        (F.col("offset") * 8192 + F.col("partition")).alias("seq"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("ts"),

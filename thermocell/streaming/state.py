@@ -21,9 +21,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-# State of one cell: days seen, with count and sum per day (same order), and
-# the largest arrival position processed (used to skip redelivered copies).
-STATE_SCHEMA = "days array<string>, counts array<bigint>, sums array<double>, last_seq bigint"
+# State of one cell: days seen, with count and sum per day (same order).
+STATE_SCHEMA = "days array<string>, counts array<bigint>, sums array<double>"
 
 # Input rows: kind 0 = reading (day, temperature), kind 1 = hotel (payload
 # as JSON text).  `ord` orders rows within the cell; it is `seq` for ordered
@@ -32,35 +31,26 @@ ENRICH_OUTPUT = "geohash string, seq bigint, hotel string, days array<string>, t
 HISTORY_OUTPUT = "geohash string, version bigint, days array<string>, temps array<double>"
 
 
-def _load(state) -> tuple[dict[str, tuple[int, float]], int | None]:
+def _load(state) -> dict[str, tuple[int, float]]:
     if not state.exists:
-        return {}, None
-    days, counts, sums, last_seq = state.get
-    return {d: (int(c), float(s)) for d, c, s in zip(days, counts, sums)}, last_seq
+        return {}
+    days, counts, sums = state.get
+    return {d: (int(c), float(s)) for d, c, s in zip(days, counts, sums)}
 
 
-def _save(state, totals: dict[str, tuple[int, float]], last_seq: int | None) -> None:
+def _save(state, totals: dict[str, tuple[int, float]]) -> None:
     days = sorted(totals)
-    state.update(
-        (days, [int(totals[d][0]) for d in days], [float(totals[d][1]) for d in days], None if last_seq is None else int(last_seq))
-    )
+    state.update((days, [int(totals[d][0]) for d in days], [float(totals[d][1]) for d in days]))
 
 
-def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int | None, skip_seen: bool) -> dict[str, np.ndarray]:
-    """This trigger's rows of a cell as numpy columns, copies dropped, in
-    arrival order (readings before hotels at equal positions, so a hotel
-    sees them)."""
+def _new_rows(pdfs: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
+    """This trigger's rows of a cell as numpy columns in arrival order
+    (readings before hotels at equal positions, so a hotel sees them)."""
     frames = [f for f in pdfs if len(f)]
     if not frames:
         return {}
     rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    seq = rows["seq"].to_numpy(dtype=np.int64)
-    _, first = np.unique(seq, return_index=True)
-    keep = np.zeros(len(seq), dtype=bool)
-    keep[first] = True
-    if skip_seen and last_seq is not None:
-        keep &= seq > last_seq
-    cols = {c: rows[c].to_numpy()[keep] for c in rows.columns}
+    cols = {c: rows[c].to_numpy() for c in rows.columns}
     order = np.lexsort((cols["kind"], cols["ord"]))
     return {c: v[order] for c, v in cols.items()}
 
@@ -105,13 +95,13 @@ def histories_at(
     return counts, sums
 
 
-def enrich_cell(skip_seen: bool = True):
+def enrich_cell():
     """State function emitting each arriving hotel with its cell's history."""
 
     def fn(key, pdfs, state):
         cell = key[0]
-        totals, last_seq = _load(state)
-        rows = _new_rows(pdfs, last_seq, skip_seen)
+        totals = _load(state)
+        rows = _new_rows(pdfs)
         if not rows:
             return
         pos = np.arange(len(rows["seq"]), dtype=np.int64)
@@ -137,28 +127,27 @@ def enrich_cell(skip_seen: bool = True):
                 }
             )
         _apply_readings(totals, days, day_idx, temps)
-        seen_max = int(rows["seq"].max())
-        _save(state, totals, seen_max if last_seq is None else max(seen_max, int(last_seq)))
+        _save(state, totals)
 
     return fn
 
 
 def cell_history(key, pdfs, state):
-    """State function emitting the current history of each cell a trigger touched."""
+    """State function emitting the current history of each cell a trigger touched,
+    whose version is the number of readings in it."""
     cell = key[0]
-    totals, last_seq = _load(state)
-    rows = _new_rows(pdfs, last_seq, skip_seen=True)
+    totals = _load(state)
+    rows = _new_rows(pdfs)
     if not rows:
         return
     days = sorted(set(totals) | set(rows["day"].tolist()))
     _apply_readings(totals, days, _day_index(days, rows["day"]), rows["temperature"].astype(np.float64))
-    version = int(rows["seq"].max()) if last_seq is None else max(int(rows["seq"].max()), int(last_seq))
-    _save(state, totals, version)
+    _save(state, totals)
     ordered = sorted(totals)
     yield pd.DataFrame(
         {
             "geohash": [cell],
-            "version": [version],
+            "version": [sum(count for count, _ in totals.values())],
             "days": [ordered],
             "temps": [[totals[d][1] / totals[d][0] for d in ordered]],
         }
