@@ -11,7 +11,6 @@ library as it is.
 from __future__ import annotations
 
 import json
-import re
 import unicodedata
 
 import numpy as np
@@ -115,22 +114,39 @@ class WordIds:
             end = token.endswith("</w>") and token != "</w>"
             ranks[bytes(CHAR_BYTE[c] for c in (token[:-4] if end else token)) + b"\0" * end] = i
         self.merges = tiktoken.Encoding("word-bpe", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in ranks.items() if len(token) > 1 and token.endswith(b"\0")]] = True
         self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
         self.memo: dict[str, bytes] = {}
 
-    def _encode_word(self, word: str) -> bytes:
-        if "<|" in word or "\0" in word:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        else:
+    def _learn(self, words: set[str]) -> None:
+        """Merge all new words in one call, and cut the ids at the word ends."""
+        plain, pieces, parts = [], [], []
+        for word in words:
+            if "<|" in word or "\0" in word:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                self.memo[word] = np.array(ids, dtype="<u4").tobytes()
+                continue
             # Lower-casing is per character: a capital sigma never ends a word.
-            plain = word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")
-            ids = self.merges.encode_ordinary("".join(p + "\0" for p in self.split(plain.lower())))
-        return np.array(ids, dtype="<u4").tobytes()
+            own = word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")
+            own = own.lower()
+            own = [own] if own.isascii() and own.isalpha() else self.split(own)
+            plain.append(word)
+            pieces += own
+            parts.append(len(own))
+        if pieces:
+            ids = np.array(self.merges.encode_ordinary("\0".join(pieces) + "\0"), dtype="<u4")
+            ends = 4 * np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+            cuts = ends[np.concatenate([[0], np.cumsum(parts)])].tolist()
+            data = ids.tobytes()
+            self.memo.update(zip(plain, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        else:
+            self.memo.update(dict.fromkeys(plain, b""))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if re.search("[\x1c-\x1f]", text):  # str.split() takes these for white space, the tokenizer doesn't
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split() takes these for white space, the tokenizer doesn't
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         words = text.split()
         memo = self.memo
@@ -139,6 +155,5 @@ class WordIds:
         except KeyError:
             if len(memo) > MEMO_WORDS:
                 memo.clear()
-            for word in set(words).difference(memo):
-                memo[word] = self._encode_word(word)
+            self._learn(set(words).difference(memo))
             return b"".join(map(memo.__getitem__, words))
