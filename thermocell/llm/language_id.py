@@ -17,6 +17,9 @@ UNKNOWN = "und"
 # Labelled documents per language that the model is fitted on (those whose
 # hashed ids come first), and the most frequent words of each that it keeps.
 DOCUMENTS = 5000
+# Groups that the documents of a language are chosen in, so that a language with
+# most of the documents keeps more than one task busy.
+GROUPS = 50
 WORDS = 30_000
 LONGEST = 4
 MEMO_WORDS = 300_000
@@ -132,8 +135,9 @@ def fit(docs: DataFrame) -> LanguageModel:
     """Fit on labelled documents (doc_id, text, lang): at most DOCUMENTS per
     language, of which at most WORDS words each come to the driver."""
     labelled = docs.where("lang is not null and text is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= DOCUMENTS)
+    hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    within = Window.partitionBy("lang", F.pmod("hash", F.lit(GROUPS))).orderBy("hash", "doc_id")
+    chosen = hashed.withColumn("place", F.row_number().over(within)).where(F.col("place") <= DOCUMENTS // GROUPS)
     chosen = tables.stored(chosen.select("doc_id"), "language_sample")
     texts = labelled.join(tables.broadcast_if_small(chosen), "doc_id", "left_semi")
     words = texts.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
