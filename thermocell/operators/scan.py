@@ -28,13 +28,16 @@ MAX_BUCKETS = 100_000
 
 class BucketPlan(int):
     """A bucket width in `seq` units that also knows how many buckets the
-    data spans; `single` means every message falls in one bucket."""
+    data spans and where the first one starts; `single` means every message
+    falls in one bucket."""
 
     buckets: int = 1
+    lowest: int = 0
 
-    def __new__(cls, width: int, buckets: int = 1):
+    def __new__(cls, width: int, buckets: int = 1, lowest: int = 0):
         plan = super().__new__(cls, width)
         plan.buckets = buckets
+        plan.lowest = lowest
         return plan
 
     @property
@@ -57,8 +60,7 @@ def bucket_width(frames: list[DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET
         return BucketPlan(1, 1)
     buckets = max(1, min(MAX_BUCKETS, math.ceil(row["n"] / rows_per_bucket)))
     width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
-    spanned = (row["hi"] // width) - (row["lo"] // width) + 1
-    return BucketPlan(width, spanned)
+    return BucketPlan(width, buckets, row["lo"])
 
 
 def is_single(width) -> bool:
@@ -68,7 +70,7 @@ def is_single(width) -> bool:
 
 def seq_bucket(seq: Column, width: int) -> Column:
     """Bucket of an arrival position; buckets ascend with `seq`."""
-    return F.floor(seq / F.lit(width)).cast("long")
+    return F.floor((seq - F.lit(getattr(width, "lowest", 0))) / F.lit(int(width))).cast("long")
 
 
 def running_totals(

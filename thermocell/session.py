@@ -43,6 +43,8 @@ CLUSTER_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream keeps the number of state partitions of its first start.
+    "thermocell.state.partitions": "1000",
 }
 
 
@@ -59,13 +61,15 @@ def build_session(master: str | None = None, app_name: str = "thermocell", conf:
 def state_root(spark: SparkSession) -> str:
     """The shared folder for job state: `spark.checkpoint.dir`.
 
-    When the session has none, a folder under the SQL warehouse (also shared
-    storage on a cluster) is used and recorded as the checkpoint folder.
+    A local session without one uses a folder under its SQL warehouse.  On a
+    cluster the setting is required: a default could lie on one machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_thermocell_state"
         spark.conf.set("spark.checkpoint.dir", root)
@@ -78,11 +82,14 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that `path` lies on, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created itself (scratch it no longer reads),
-    through the Hadoop file system of the path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Delete a folder this job created itself (scratch it no longer reads)."""
+    fs, hpath = file_system(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)

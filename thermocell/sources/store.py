@@ -1,49 +1,90 @@
-"""Versioned Parquet tables with keyed upserts and an increment log.
+"""Versioned Parquet tables with keyed upserts, and the commit log behind them.
 
-A table is a folder of immutable versions, `v=<n>__inc=<increment id>`.  An
-upsert reads the newest committed version, merges the increment and writes
-the next version; a version counts once Spark has written its `_SUCCESS`
-marker, so a crash mid-write leaves the previous version current.  The
-increment id in each version name records what has been applied, which
-makes re-applying an increment a no-op.
+A table is a folder of immutable versions.  An upsert reads the newest
+version, merges the increment, writes a new folder and then adds an entry to
+the table's log, which alone makes the folder a version.  A crash before that
+leaves the previous version current and a folder that nobody reads; the
+retry writes another.  Entries are numbered and created only if their number
+is free, so of two writers that start from the same version one fails instead
+of losing the other's update.  Re-applying an increment is a no-op.
 
-Listing uses the Hadoop file system of the path, so tables can live on any
-storage Spark reads (HDFS, object stores, local disk in tests).
+Files are reached through the Hadoop file system of the path, so tables can
+live on any storage Spark reads (HDFS, object stores, local disk in tests).
 """
 
 from __future__ import annotations
 
-import re
+import json
+import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)__inc=(.+)$")
+from thermocell.session import file_system
 
 
-class VersionedTable:
+class ConflictError(RuntimeError):
+    """Another writer has taken the number of this entry."""
+
+
+class CommitLog:
+    """Numbered JSON entries in a folder, each written once."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+    def _file(self, number: int):
+        return file_system(self.spark, f"{self.path}/{number:012d}.json")
 
-    def versions(self) -> list[tuple[int, str, str]]:
-        """Committed versions as (number, increment id, path), oldest first."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
+    def numbers(self) -> list[int]:
+        fs, root = file_system(self.spark, self.path)
         if not fs.exists(root):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(m.group(1)), m.group(2), status.getPath().toString()))
-        return sorted(found)
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
+
+    def read(self, number: int) -> dict:
+        fs, path = self._file(number)
+        stream = fs.open(path)
+        try:
+            return json.loads(stream.readUTF())
+        finally:
+            stream.close()
+
+    def entries(self) -> list[dict]:
+        return [self.read(n) for n in self.numbers()]
+
+    def last(self) -> tuple[int, dict]:
+        """Number and content of the newest entry; 0 and {} without any."""
+        numbers = self.numbers()
+        return (numbers[-1], self.read(numbers[-1])) if numbers else (0, {})
+
+    def add(self, number: int, entry: dict) -> None:
+        fs, path = self._file(number)
+        try:
+            stream = fs.create(path, False)
+        except Py4JJavaError as error:
+            if fs.exists(path):
+                raise ConflictError(f"entry {number} of {self.path} was written by another job") from error
+            raise
+        try:
+            stream.writeUTF(json.dumps(entry))
+        finally:
+            stream.close()
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log = CommitLog(spark, f"{self.path}/_log")
+
+    def versions(self) -> list[tuple[int, str, str]]:
+        """Versions as (number, increment id, path), oldest first."""
+        entries = ((n, self.log.read(n)) for n in self.log.numbers())
+        return [(n, e["increment"], f"{self.path}/{e['folder']}") for n, e in entries]
 
     def applied(self, increment_id: str) -> bool:
         return any(inc == increment_id for _, inc, _ in self.versions())
@@ -57,13 +98,15 @@ class VersionedTable:
     ) -> bool:
         """Merge `increment` into the table unless it was applied before.
 
-        Returns True when a new version was written.
+        Returns True when a new version was written; raises ConflictError if
+        another writer has added a version meanwhile.
         """
         versions = self.versions()
         if any(inc == increment_id for _, inc, _ in versions):
             return False
         previous = self.spark.read.parquet(versions[-1][2]) if versions else None
         number = versions[-1][0] + 1 if versions else 1
-        merged = merge(previous, increment)
-        merged.write.mode("errorifexists").parquet(f"{self.path}/v={number:08d}__inc={increment_id}")
+        folder = f"v={number:08d}-{uuid.uuid4().hex}"
+        merge(previous, increment).write.parquet(f"{self.path}/{folder}")
+        self.log.add(number, {"increment": increment_id, "folder": folder})
         return True

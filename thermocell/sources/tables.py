@@ -13,12 +13,11 @@ land in the same file split.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocell import schemas
+from thermocell.session import file_system
 
 WEATHER_OBS = "weather_obs"
 HOTEL_ARRIVALS = "hotel_arrivals"
@@ -29,10 +28,11 @@ HOTEL_MSGS = "hotel_msgs"
 def table_path(data_dir: str, name: str) -> str:
     """Path of table `name` in `data_dir`: `<name>.parquet` if present, else `<name>`."""
     base = data_dir.rstrip("/") + "/" + name
-    if "://" in data_dir and not data_dir.startswith("file:"):
-        return base + ".parquet"
-    local = base[len("file:"):] if base.startswith("file:") else base
-    return base + ".parquet" if os.path.exists(local + ".parquet") or not os.path.exists(local) else base
+    for path in (base + ".parquet", base):
+        fs, hpath = file_system(SparkSession.active(), path)
+        if fs.exists(hpath):
+            return path
+    return base + ".parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
