@@ -10,6 +10,7 @@ from decimal import Decimal, InvalidOperation
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from test_oracle import norm, rounded_key, same
 from thermocell.operators import enrich
@@ -153,3 +154,25 @@ def test_feed_enrichment_matches_sql_over_decoded_feeds(spark, small_dir, form,
     got = sorted((tuple(norm(r[c]) for c in df.columns) for r in df.collect()), key=rounded_key)
     expect = sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=rounded_key)
     assert len(got) == len(expect) and all(same(a, b) for a, b in zip(got, expect))
+
+
+def test_strict_job_keeps_what_came_before_the_first_bad_message(spark, small_dir, tmp_path):
+    bad = batch.feed_validate(spark, small_dir).where("status = 'bad'")
+    first = bad.orderBy("seq").first()
+    with pytest.raises(batch.BadMessageError) as stop:
+        batch.enrich_until_bad(spark, small_dir, str(tmp_path / "out"))
+    assert (stop.value.feed, stop.value.seq, stop.value.reason) == (first["feed"], first["seq"], first["reason"])
+    got = {r["seq"] for r in spark.read.parquet(str(tmp_path / "out")).select("seq").collect()}
+    expect = batch.batch_enrich_feeds(spark, small_dir).where(F.col("seq") < first["seq"])
+    assert got == {r["seq"] for r in expect.select("seq").collect()}
+
+
+def test_daily_means_of_the_feed_are_those_of_its_good_readings(spark, small_dir):
+    readings = [r for r in batch.weather_feed_ingest(spark, small_dir).collect() if r["geohash"] is not None]
+    sums = {}
+    for r in readings:
+        n, total = sums.get((r["geohash"], r["wthr_date"]), (0, 0.0))
+        sums[r["geohash"], r["wthr_date"]] = n + 1, total + (r["avg_tmpr_c"] or 0.0)
+    got = {(r["geohash"], r["day"]): (r["readings"], r["temperature"]) for r in batch.feed_daily_mean(spark, small_dir).collect()}
+    assert got.keys() == sums.keys()
+    assert all(got[k][0] == n and abs(got[k][1] - total / n) < 1e-9 for k, (n, total) in sums.items())

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from thermocell.operators import enrich, quality, weather
+from thermocell.operators import enrich, hotels as hotel_reports, quality, weather
 from thermocell.plans import batch
 from thermocell.streaming import jobs as stream_jobs
 
@@ -37,6 +37,9 @@ CASES = {
     "cell_case_mismatch": (batch.cell_case_mismatch, quality.CELL_CASE_MISMATCH_SQL),
     "repeated_messages": (batch.repeated_messages, quality.REPEATED_MESSAGES_SQL),
     "cell_day_coverage": (batch.cell_day_coverage, quality.CELL_DAY_COVERAGE_SQL),
+    "hotel_versions": (batch.hotel_versions, hotel_reports.HOTEL_VERSIONS_SQL),
+    "hotel_month_climate": (batch.hotel_month_climate, hotel_reports.HOTEL_MONTH_CLIMATE_SQL),
+    "result_corrections": (batch.result_corrections, hotel_reports.RESULT_CORRECTIONS_SQL),
     "stream_enrich_typed": (stream_jobs.stream_enrich_typed, enrich.ENRICH_ASOF_SQL),
     "stream_daily_mean": (stream_jobs.stream_daily_mean, weather.DAILY_MEAN_SQL),
     "stream_cell_history": (stream_jobs.stream_cell_history, weather.CELL_HISTORY_SQL),

@@ -10,12 +10,14 @@ returned rows are exactly the published ones and nothing is computed twice.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocell import schemas
 from thermocell.functions import codec
-from thermocell.operators import accumulate, enrich, quality, weather
+from thermocell.operators import accumulate, enrich, hotels as hotel_reports, quality, weather
 from thermocell.operators.scan import bucket_width
 from thermocell.plans.order import lower_median
 from thermocell.session import new_job_dir, remove_own
@@ -115,6 +117,14 @@ def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- raw feeds ------------------------------------------------------------
 
 
+class BadMessageError(RuntimeError):
+    """A job that takes no bad messages has met one and stopped before it."""
+
+    def __init__(self, feed: str, seq: int, reason: str):
+        super().__init__(f"stopped at the {feed} message with seq {seq}: {reason}")
+        self.feed, self.seq, self.reason = feed, seq, reason
+
+
 def _decoded_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = tables.one_per_seq(tables.message_table(spark, data_dir, tables.WEATHER_MSGS))
     return feeds.decode_weather_feed(msgs)
@@ -193,6 +203,33 @@ def batch_enrich_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enrich_feeds(spark, data_dir, "batch_enrich_feeds", as_of=True)
 
 
+def enrich_until_bad(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Enrich both raw feeds in arrival order into `out`, up to the first bad
+    message; raises BadMessageError there.  What was published before stays."""
+    weather_rows, hotel_rows = _decoded_weather(spark, data_dir), _decoded_hotels(spark, data_dir)
+    bad = feeds.bad_rows(weather_rows, feeds.WEATHER_FEED).unionByName(feeds.bad_rows(hotel_rows, feeds.HOTEL_FEED))
+    first = bad.agg(F.min(F.struct("seq", "feed", "reason")).alias("first")).first()["first"]
+    reached = F.col("seq") < first["seq"] if first else F.lit(True)
+    readings = feeds.good_rows(weather_rows.where(reached), feeds.WEATHER_TYPED)
+    hotels = feeds.good_rows(hotel_rows.where(reached), feeds.HOTEL_TYPED)
+    scratch = new_job_dir(spark, "strict_asof")
+    feeds_enriched = enrich.enrich_asof(readings, hotels, scratch=scratch)
+    feeds_enriched.select("*", F.col("geohash").alias("msg_key"), codec.encode_hotel_row().alias("value")).write.parquet(out)
+    remove_own(spark, scratch)
+    if first:
+        raise BadMessageError(first["feed"], first["seq"], first["reason"])
+
+
+def enrich_feeds_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a job that stops at the first bad message has published by then."""
+    out = f"{new_job_dir(spark, 'enrich_feeds_strict')}/results"
+    try:
+        enrich_until_bad(spark, data_dir, out)
+    except BadMessageError as stop:
+        logging.getLogger(__name__).error("%s", stop)
+    return spark.read.parquet(out).select(*schemas.HOTEL_COLUMNS)
+
+
 def batch_snapshot_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each hotel of the raw feed with the full history of the weather feed."""
     return _enrich_feeds(spark, data_dir, "batch_snapshot_feeds", as_of=False)
@@ -278,6 +315,32 @@ def daily_accumulator_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return accumulate.daily_means(table.current())
 
 
+# --- hotels over time ----------------------------------------------------------
+
+
+def hotel_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each hotel's details, written as a table."""
+    out = new_job_dir(spark, "hotel_versions")
+    hotel_reports.hotel_versions(tables.hotel_arrivals(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def hotel_month_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, lowest and highest daily mean per hotel and calendar month."""
+    readings, hotels = _inputs(spark, data_dir)
+    return hotel_reports.hotel_month_climate(weather.daily_mean(readings), hotels)
+
+
+def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of published histories that later readings changed, also written
+    as result messages keyed by cell."""
+    out = new_job_dir(spark, "result_corrections")
+    corrections = hotel_reports.result_corrections(*_inputs(spark, data_dir))
+    message = F.to_json(F.struct("id", "geohash", "temperature_records"))
+    corrections.select("*", F.col("geohash").alias("msg_key"), message.alias("value")).write.parquet(out)
+    return spark.read.parquet(out).select(*corrections.columns)
+
+
 # --- data-quality reports --------------------------------------------------
 
 
