@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thermocell.operators import accumulate, weather
 from thermocell.plans import batch, order
 from thermocell.sources import tables
-from thermocell.sources.store import VersionedTable
+from thermocell.sources.store import ConflictError, VersionedTable
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 5001])
@@ -59,3 +59,20 @@ def test_history_cut_after_every_reading_is_the_full_history(spark, small_dir):
     cut = {r["geohash"]: r["temperature_records"] for r in batch.cell_history_at_seq(spark, small_dir, top).collect()}
     full = {r["geohash"]: r["temperature_records"] for r in weather.cell_history(weather.daily_mean(readings)).collect()}
     assert cut == full
+
+
+def test_store_survives_a_crash_and_refuses_a_lost_update(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "acc"))
+    inc = spark.createDataFrame([("a", "d1", 2, 3.0)], "geohash string, day string, readings long, temperature_sum double")
+    # What a writer leaves that stopped before its log entry.
+    inc.write.parquet(str(tmp_path / "acc" / "v=00000001-unfinished"))
+    assert table.apply("one", inc, accumulate.merge_daily)
+    assert table.current().count() == 1
+
+    def slow_merge(stored, increment):
+        VersionedTable(spark, table.path).apply("other", inc, accumulate.merge_daily)
+        return accumulate.merge_daily(stored, increment)
+
+    with pytest.raises(ConflictError):
+        table.apply("two", inc, slow_merge)
+    assert [v[1] for v in table.versions()] == ["one", "other"]
