@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from thermocell.llm import embeddings
 
@@ -27,3 +28,19 @@ def test_links_are_those_of_all_pairs(spark, monkeypatch):
     links = near.sum(axis=1) - 1
     want = {i: (links[i], low[i], low[i] == i) for i in range(len(rows))}
     assert got == want | {i: (0, i, True) for i in range(len(rows), len(rows) + len(odd))}
+
+
+@pytest.mark.parametrize("vectors", [50_000, 10_000_000])
+def test_near_pairs_share_a_cap_in_tables_of_any_size(vectors):
+    rng = np.random.default_rng(4)
+    one, other = rng.standard_normal((2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other *= (1 - 0.9**2) ** 0.5 / np.linalg.norm(other, axis=1, keepdims=True)
+    shape = embeddings.cap_shape(64, vectors, 0.9)
+    missed = np.ones(1000, dtype=bool)
+    for number in range(embeddings.CODES):
+        code = embeddings.CapCode(number, 64, *shape)
+        pairs = zip(code.caps(one), code.caps(0.9 * one + other), strict=True)
+        missed &= [not len(np.intersect1d(a, b)) for a, b in pairs]
+    assert missed.mean() <= 0.003

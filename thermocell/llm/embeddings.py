@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from statistics import NormalDist
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +11,59 @@ from thermocell.llm import tables
 from thermocell.llm.components import connected_components
 
 SEED = 42
-# Vectors that a cap holds on average; independent codes, and caps of each that
-# two vectors at the threshold share on average, which together decide how many
-# pairs are missed; vectors that one task compares with as many others.
+# Vectors that a cap holds on average; independent codes, and the share of pairs
+# at the threshold that have no cap in common in any of them; random pairs that
+# the size of the codes is measured on; vectors that one task compares with as
+# many others.
 CAP_MEMBERS = 200
 CODES = 8
-SHARED_CAPS = 3
+MISSED = 0.0003
+TRIALS = 2000
 BLOCK = 1000
+# Shorter vectors are turned within a space of so many dimensions: in fewer, caps
+# with few members are too narrow to hold two vectors at the threshold.
+LEAST_DIMENSIONS = 32
+
+
+def cap_height(dimensions: int, share: float) -> float:
+    """Length along a direction that `share` of all unit vectors exceed."""
+    heights = np.linspace(1, 0, 200_001)
+    above = np.cumsum((1 - heights**2) ** ((dimensions - 3) / 2))
+    return float(heights[np.searchsorted(above, 2 * share * above[-1])])
+
+
+def _unit_rows(rng: np.random.Generator, number: int, width: int) -> np.ndarray:
+    rows = rng.standard_normal((number, width))
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def code_size(dimensions: int, threshold: float, cosine: float) -> int:
+    """Directions that each half of a code needs, so that CODES of them miss
+    the share MISSED of the pairs at `cosine`.
+
+    Measured on random pairs, each with a random code of its own: how many of
+    the code's first directions it takes until the pair shares a cap.
+    """
+    rng = np.random.default_rng([SEED, dimensions])
+    one, other = _unit_rows(rng, TRIALS, dimensions), rng.standard_normal((TRIALS, dimensions))
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other *= np.sqrt(1 - cosine**2) / np.linalg.norm(other, axis=1, keepdims=True)
+    pairs = np.stack([one, cosine * one + other], axis=2)
+    half, size = dimensions // 2, 64
+    while True:
+        needed = np.full(TRIALS, np.inf)
+        for trial, pair in enumerate(pairs):
+            first = _unit_rows(rng, size, half) @ pair[:half]
+            second = _unit_rows(rng, size, dimensions - half) @ pair[half:]
+            i = np.flatnonzero((first >= threshold - second.max(axis=0)).all(axis=1))
+            j = np.flatnonzero((second >= threshold - first.max(axis=0)).all(axis=1))
+            shared = (first[i, None] + second[None, j] >= threshold).all(axis=2)
+            if shared.any():
+                needed[trial] = np.maximum(i[:, None], j[None, :])[shared].min() + 1
+        enough = np.sort(needed)[int(np.ceil(TRIALS * (1 - MISSED ** (1 / CODES)))) - 1]
+        if np.isfinite(enough):
+            return int(enough)
+        size *= 2
 
 
 class CapCode:
@@ -28,21 +71,14 @@ class CapCode:
     each half of the rotated space.  A vector belongs to the cap of every
     direction that it exceeds a threshold in."""
 
-    def __init__(self, number: int, length: int, vectors: int, cosine: float):
-        normal = NormalDist()
-        share = min(0.01, CAP_MEMBERS / max(vectors, 1))
-        height = normal.inv_cdf(1 - share)
-        within = (height - cosine * (height + 1 / height)) / math.sqrt(1 - cosine**2)
-        self.size = math.ceil(math.sqrt(SHARED_CAPS / (share * (1 - normal.cdf(within)))))
-        self.threshold = height * math.sqrt(2 / length)
-        self.first = number * self.size**2
+    def __init__(self, number: int, length: int, threshold: float, size: int):
+        self.size, self.threshold = size, threshold
+        self.first = number * size**2
+        dimensions = max(length, LEAST_DIMENSIONS)
         rng = np.random.default_rng([SEED, number, length])
-        self.rotation = np.linalg.qr(rng.standard_normal((length, length)))[0]
-        self.half = length // 2
-        self.codes = []
-        for width in (self.half, length - self.half):
-            code = rng.standard_normal((self.size, width))
-            self.codes.append((code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-12)).T)
+        self.rotation = np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0][:length]
+        self.half = dimensions // 2
+        self.codes = [_unit_rows(rng, size, width).T for width in (self.half, dimensions - self.half)]
 
     def caps(self, units: np.ndarray) -> list[np.ndarray]:
         """Sorted numbers of the caps of each row."""
@@ -56,13 +92,24 @@ class CapCode:
         return found
 
 
+def cap_shape(length: int, vectors: int, cosine: float) -> tuple[float, int]:
+    """Threshold and size of the codes for a table of so many vectors of one
+    length.  Caps get narrower and more as it grows; the share of missed pairs
+    stays the same."""
+    dimensions = max(length, LEAST_DIMENSIONS)
+    threshold = cap_height(dimensions, min(0.01, CAP_MEMBERS / max(vectors, 1))) * 2**0.5
+    return threshold, code_size(dimensions, threshold, cosine)
+
+
 def _units(packed: list[bytes], kind: str) -> np.ndarray:
     rows = np.frombuffer(b"".join(packed), dtype=kind).reshape(len(packed), -1).astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _members(distinct: DataFrame, vectors: int, cosine: float, kind: str) -> DataFrame:
+def _members(distinct: DataFrame, cosine: float, kind: str) -> DataFrame:
     """One row per vector and cap: (length, cap, id, copies, vector, caps)."""
+    lengths = distinct.groupBy(F.size("embedding")).count().collect()
+    shapes = {length: cap_shape(length, vectors, cosine) for length, vectors in lengths}
 
     def decode(batches):
         codes: dict[int, list[CapCode]] = {}
@@ -73,7 +120,7 @@ def _members(distinct: DataFrame, vectors: int, cosine: float, kind: str) -> Dat
                 by_length.setdefault(len(v), []).append(i)
             for length, rows in by_length.items():
                 if length not in codes:
-                    codes[length] = [CapCode(n, length, vectors, cosine) for n in range(CODES)]
+                    codes[length] = [CapCode(n, length, *shapes[length]) for n in range(CODES)]
                 for start in range(0, len(rows), 500):
                     part = rows[start : start + 500]
                     packed = [np.array(columns["embedding"][i], dtype=kind).tobytes() for i in part]
@@ -139,11 +186,11 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of `vectors` (vec_id, embedding).
 
     Two rows are linked if their cosine, in double precision, is at least
-    `cosine` and they share a cap, which over 99.9 % of such pairs do.  Equal
-    vectors are one before any comparison, and always linked.  A null or
-    zero vector, or one with a null or non-finite component, is linked with
-    nothing, as are vectors of different lengths.  component_id is the
-    smallest vec_id that links reach.  Other columns are ignored.
+    `cosine` and they share a cap, which over 99.9 % of such pairs do, however
+    large the table.  Equal vectors are one before any comparison, and always
+    linked.  A null or zero vector, or one with a null or non-finite component,
+    is linked with nothing, as are vectors of different lengths.  component_id
+    is the smallest vec_id that links reach.  Other columns are ignored.
 
     A full cap is compared in blocks, and each block returns counts and one
     representative per vector, never its pairs.
@@ -156,7 +203,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     distinct = rows.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = tables.stored(distinct, "distinct_vectors")
-    members = tables.stored(_members(distinct, distinct.count(), cosine, kind), "cap_members")
+    members = tables.stored(_members(distinct, cosine, kind), "cap_members")
     sizes = members.groupBy("length", "cap").agg(F.count("*").alias("members")).where("members > 1")
     blocks = sizes.select("length", "cap", F.ceil(F.col("members") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
