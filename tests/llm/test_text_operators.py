@@ -158,6 +158,13 @@ def test_quality_keeps_usual_text(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(30), 32} and kept.columns == docs.columns
 
 
+def test_quality_rejects_repeated_words(spark):
+    texts = [words(i, 200) for i in range(30)] + [f"{words(98, 40)} {'w7x, ' * 60}{'w8x ' * 60}", f"w7x w7x {words(99, 20)}"]
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
+    rows = quality.judge(documents(spark, texts, lang=["en"] * 32), labels).collect()
+    assert {r.doc_id for r in rows if not r.accepted} == {30}
+
+
 def test_url_rules_then_host_list(spark):
     urls = {
         "https://A.B.net/x?y#z": ("a.b.net", "/x", "net/", "block"),

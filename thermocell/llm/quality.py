@@ -1,7 +1,11 @@
-"""Quality by perplexity: text unlike the trusted texts of its language goes."""
+"""Quality by perplexity: text unlike the trusted texts of its language goes,
+and so does text that repeats single words, which perplexity finds usual."""
 
 from __future__ import annotations
 
+import operator
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,11 @@ TOLERANCE = 1.5
 # median loss: a few characters alone prove nothing.
 PRIOR_CHARS = 50
 COUNTED_TOGETHER = 2_000_000
+WORD = re.compile(r"\w+")
+# Share of words equal to the one before them from which a text is rejected, out
+# of its words and so many more: a short text may say a word twice.
+REPEATED = 0.1
+PRIOR_WORDS = 20
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -54,15 +63,21 @@ def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return log_probabilities(counts)
 
 
+def repeated_share(words: list[str]) -> float:
+    """How much of a text only says the word before once more."""
+    return sum(map(operator.eq, words, words[1:])) / (len(words) + PRIOR_WORDS)
+
+
 def losses(docs: DataFrame, log_probability: np.ndarray) -> DataFrame:
-    """(doc_id, lang, chars, loss): mean negative log probability of a
-    character; null for a null or empty text."""
+    """(doc_id, lang, chars, loss, repeated): mean negative log probability of
+    a character, null for a null or empty text, and the share of repeated words."""
     model = docs.sparkSession.sparkContext.broadcast(log_probability)
 
     def score(batches):
         table = model.value
         for batch in batches:
             texts = batch.column("text").to_pylist()
+            words = [WORD.findall((t or "").lower()) for t in texts]
             loss = [-float(table[grams(t)].mean(dtype=np.float64)) if t else None for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -70,12 +85,13 @@ def losses(docs: DataFrame, log_probability: np.ndarray) -> DataFrame:
                     batch.column("lang"),
                     pa.array([len(t or "") for t in texts], pa.int64()),
                     pa.array(loss, pa.float64()),
+                    pa.array([repeated_share(w) for w in words], pa.float64()),
                 ],
-                ["doc_id", "lang", "chars", "loss"],
+                ["doc_id", "lang", "chars", "loss", "repeated"],
             )
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-    return columns.mapInArrow(score, "doc_id long, lang string, chars long, loss double")
+    return columns.mapInArrow(score, "doc_id long, lang string, chars long, loss double, repeated double")
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -83,10 +99,11 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A character model is trained on all texts that `labels` (doc_id, quality)
     marks as good.  A document is accepted up to 1.5 times the perplexity
-    that 99 % of the trusted documents of its language don't exceed.
+    that 99 % of the trusted documents of its language don't exceed, unless a
+    tenth of its words or more repeat the word before.
     Languages without trusted documents, null among them, take the threshold
     of all trusted ones.  Null and empty texts have no perplexity and are
-    rejected; without any trusted text, all others are accepted.  Every row
+    rejected; without any trusted text, no perplexity is too high.  Every row
     of a repeated doc_id is judged; other columns are ignored.
     """
     trusted = trusted_ids(labels)
@@ -100,8 +117,11 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     usual, most = F.get("levels", F.lit(0)), F.get("levels", F.lit(1))
     loss = (F.col("loss") * F.col("chars") + usual * PRIOR_CHARS) / (F.col("chars") + PRIOR_CHARS)
-    judged = joined.select("doc_id", "lang", F.exp(loss).alias("perplexity"), (F.exp(most) * TOLERANCE).alias("threshold"))
-    return judged.withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+    judged = joined.select(
+        "doc_id", "lang", F.exp(loss).alias("perplexity"), (F.exp(most) * TOLERANCE).alias("threshold"), "repeated"
+    )
+    usable = (F.col("perplexity") <= F.col("threshold")) & (F.col("repeated") < REPEATED)
+    return judged.withColumn("accepted", F.coalesce(usable, F.lit(False))).drop("repeated")
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
