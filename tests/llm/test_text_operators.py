@@ -165,6 +165,16 @@ def test_quality_rejects_repeated_words(spark):
     assert {r.doc_id for r in rows if not r.accepted} == {30}
 
 
+def test_quality_learns_toxic_words(spark):
+    # "grolk" is an insult made up for this test.
+    texts = [words(i, 200) + (" You Grolk!" if i % 5 == 0 else "") for i in range(100)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(90)], "doc_id long, quality int, toxic int")
+    docs = documents(spark, texts, lang=["en"] * 100)
+    assert quality.trusted_ids(labels).count() == 72
+    rows = quality.judge(docs, labels).collect()
+    assert {r.doc_id for r in rows if not r.accepted} == set(range(0, 100, 5))
+
+
 def test_url_rules_then_host_list(spark):
     urls = {
         "https://A.B.net/x?y#z": ("a.b.net", "/x", "net/", "block"),

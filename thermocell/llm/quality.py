@@ -1,5 +1,6 @@
 """Quality by perplexity: text unlike the trusted texts of its language goes,
-and so does text that repeats single words, which perplexity finds usual."""
+and so does text that repeats single words or holds toxic ones, which
+perplexity finds usual."""
 
 from __future__ import annotations
 
@@ -27,11 +28,40 @@ WORD = re.compile(r"\w+")
 # of its words and so many more: a short text may say a word twice.
 REPEATED = 0.1
 PRIOR_WORDS = 20
+# A word is toxic if at least so many documents labelled toxic hold it, so many
+# for each other labelled one that does, and if it is so many times as frequent
+# among them as among the others.
+TOXIC_DOCUMENTS = 10
+TOXIC_TO_CLEAN = 50
+TOXIC_RATIO = 50
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
-    """doc_id of the documents labelled as good text."""
-    return tables.stored(labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct(), "trusted")
+    """doc_id of the documents labelled as good text and not as toxic."""
+    good = labels.where("quality = 1")
+    if "toxic" in labels.columns:
+        good = good.where("coalesce(toxic, 0) = 0")
+    return tables.stored(good.select(F.col("doc_id").cast("long")).distinct(), "trusted")
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
+    """Words typical of the documents that `labels` marks as toxic; none if it
+    has no column for that."""
+    if "toxic" not in labels.columns:
+        return frozenset()
+    known = labels.where("toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = tables.stored(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "toxic_labels")
+    toxic, clean = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
+    all_toxic, all_clean = known.agg(toxic, clean).first()
+    if not all_toxic or not all_clean:
+        return frozenset()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(tables.broadcast_if_small(known), "doc_id")
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))
+    counts = texts.select("toxic", F.explode(words).alias("word")).where("word <> ''").groupBy("word").agg(toxic, clean)
+    ratio = F.col("toxic") / all_toxic / ((F.col("clean") + 1) / all_clean)
+    enough = F.greatest(F.lit(TOXIC_DOCUMENTS), F.col("clean") * TOXIC_TO_CLEAN)
+    typical = counts.where((F.col("toxic") >= enough) & (ratio >= TOXIC_RATIO))
+    return frozenset(row.word for row in typical.select("word").collect())
 
 
 def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -68,13 +98,14 @@ def repeated_share(words: list[str]) -> float:
     return sum(map(operator.eq, words, words[1:])) / (len(words) + PRIOR_WORDS)
 
 
-def losses(docs: DataFrame, log_probability: np.ndarray) -> DataFrame:
-    """(doc_id, lang, chars, loss, repeated): mean negative log probability of
-    a character, null for a null or empty text, and the share of repeated words."""
-    model = docs.sparkSession.sparkContext.broadcast(log_probability)
+def losses(docs: DataFrame, log_probability: np.ndarray, unwanted: frozenset[str]) -> DataFrame:
+    """(doc_id, lang, chars, loss, repeated, toxic): mean negative log
+    probability of a character, null for a null or empty text, the share of
+    repeated words, and whether one of the `unwanted` words occurs."""
+    model = docs.sparkSession.sparkContext.broadcast((log_probability, unwanted))
 
     def score(batches):
-        table = model.value
+        table, toxic = model.value
         for batch in batches:
             texts = batch.column("text").to_pylist()
             words = [WORD.findall((t or "").lower()) for t in texts]
@@ -86,28 +117,32 @@ def losses(docs: DataFrame, log_probability: np.ndarray) -> DataFrame:
                     pa.array([len(t or "") for t in texts], pa.int64()),
                     pa.array(loss, pa.float64()),
                     pa.array([repeated_share(w) for w in words], pa.float64()),
+                    pa.array([not toxic.isdisjoint(w) for w in words], pa.bool_()),
                 ],
-                ["doc_id", "lang", "chars", "loss", "repeated"],
+                ["doc_id", "lang", "chars", "loss", "repeated", "toxic"],
             )
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-    return columns.mapInArrow(score, "doc_id long, lang string, chars long, loss double, repeated double")
+    return columns.mapInArrow(
+        score, "doc_id long, lang string, chars long, loss double, repeated double, toxic boolean"
+    )
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, accepted) of every document.
 
-    A character model is trained on all texts that `labels` (doc_id, quality)
-    marks as good.  A document is accepted up to 1.5 times the perplexity
+    A character model is trained on all texts that `labels` (doc_id, quality,
+    and toxic if known) marks as good and not as toxic.  A document is accepted up to 1.5 times the perplexity
     that 99 % of the trusted documents of its language don't exceed, unless a
-    tenth of its words or more repeat the word before.
+    tenth of its words or more repeat the word before, or it holds a word
+    typical of the documents labelled toxic.
     Languages without trusted documents, null among them, take the threshold
     of all trusted ones.  Null and empty texts have no perplexity and are
     rejected; without any trusted text, no perplexity is too high.  Every row
     of a repeated doc_id is judged; other columns are ignored.
     """
     trusted = trusted_ids(labels)
-    scored = tables.stored(losses(docs, train(docs, trusted)), "losses")
+    scored = tables.stored(losses(docs, train(docs, trusted), toxic_words(docs, labels)), "losses")
     known = scored.where("loss is not null").join(trusted, "doc_id", "left_semi")
     levels = F.percentile_approx("loss", F.array(F.lit(0.5), F.lit(QUANTILE)), F.lit(10_000)).alias("levels")
     overall = known.agg(levels).first()["levels"] or [0.0, 1e3]
@@ -118,10 +153,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     usual, most = F.get("levels", F.lit(0)), F.get("levels", F.lit(1))
     loss = (F.col("loss") * F.col("chars") + usual * PRIOR_CHARS) / (F.col("chars") + PRIOR_CHARS)
     judged = joined.select(
-        "doc_id", "lang", F.exp(loss).alias("perplexity"), (F.exp(most) * TOLERANCE).alias("threshold"), "repeated"
+        "doc_id", "lang", F.exp(loss).alias("perplexity"), (F.exp(most) * TOLERANCE).alias("threshold"), "repeated", "toxic"
     )
-    usable = (F.col("perplexity") <= F.col("threshold")) & (F.col("repeated") < REPEATED)
-    return judged.withColumn("accepted", F.coalesce(usable, F.lit(False))).drop("repeated")
+    usable = (F.col("perplexity") <= F.col("threshold")) & (F.col("repeated") < REPEATED) & ~F.col("toxic")
+    return judged.withColumn("accepted", F.coalesce(usable, F.lit(False))).drop("repeated", "toxic")
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
