@@ -136,10 +136,13 @@ def test_repeated_spans_against_every_string(spark):
 
 def test_lines_of_many_sites_go_and_copies_stay(spark):
     bodies = [words(i, 30) for i in range(8)]
-    texts = [f"{b}\nAll rights reserved.\n" for b in bodies] + ["All rights reserved.", None, ""]
-    docs = documents(spark, texts, source=[f"site{i % 6}" for i in range(8)] + ["site0", None, None])
+    texts = [f"{b}\nAll rights reserved.\n" for b in bodies] + ["All rights reserved.", "Hi\nAll rights reserved.", None, ""]
+    copied = f"{words(50, 30)}\n{words(51, 20)}"
+    docs = documents(
+        spark, texts + [copied] * 7, source=[f"site{i % 6}" for i in range(8)] + ["site0", "site1", None, None, *map("copy{}".format, range(7))]
+    )
     got = {r.doc_id: r.text for r in line_dedup.without_shared_lines(docs).collect()}
-    assert got == dict(enumerate([f"{b}\n" for b in bodies] + texts[8:]))
+    assert got == dict(enumerate([f"{b}\n" for b in bodies] + ["", "Hi", None, ""] + [copied] * 7))
 
 
 def test_language_by_words_and_letter_groups(spark):

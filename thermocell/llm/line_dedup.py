@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermocell.llm import tables
 
-# A line is boilerplate from so many distinct sites on.
+# A line is boilerplate from so many distinct sites and different texts on.
 SITES = 5
 # log2 of the sketches' registers, and how far their estimates may be off
 # (over three standard errors) before a line needs an exact count.
@@ -20,56 +20,59 @@ def _line_key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per non-blank line of each document."""
-    split = docs.select(
-        F.xxhash64("doc_id", "text").alias("doc"), "source", F.posexplode(F.split("text", "\n")).alias("place", "line")
-    ).where(F.trim("line") != "")
-    return split.select("doc", "source", "place", F.length("line").alias("chars"), _line_key(F.col("line")).alias("key"))
+    """One row per non-blank line of each document.  `body` is the key of the
+    document's longest line, which copies of one text have in common."""
+    lines = F.split("text", "\n")
+    longest = F.array_max(
+        F.transform(
+            lines,
+            lambda line: F.named_struct(F.lit("chars"), F.length(F.trim(line)), F.lit("key"), _line_key(line)),
+        )
+    )
+    # Beside posexplode, these columns would be computed once for every line.
+    whole = docs.select(
+        F.xxhash64("doc_id", "text").alias("doc"), "source", longest["key"].alias("body"), lines.alias("lines")
+    )
+    split = whole.select("doc", "source", "body", F.posexplode("lines").alias("place", "line")).where(F.trim("line") != "")
+    return split.select("doc", "source", "body", "place", _line_key(F.col("line")).alias("key"))
 
 
 def shared_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
-    """Keys of the lines found at `sites` or more distinct sources.
+    """Keys of the lines found at `sites` or more distinct sources, in as many
+    different texts: a text that many sites copy doesn't make its lines shared.
 
     HyperLogLog sketches, merged while aggregating, settle all lines but
     those estimated near the threshold, which get exact distinct counts.
     Lines without a source count for no site.
     """
+    placed = lines.where("source is not null")
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)) for c in ("source", "body")]
     spread = tables.stored(
-        lines.where("source is not null")
-        .groupBy("key")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("sites"))
-        .where(F.col("sites") >= sites * (1 - DOUBT)),
+        placed.groupBy("key").agg(F.least(*estimates).alias("sites")).where(F.col("sites") >= sites * (1 - DOUBT)),
         "line_spread",
     )
     doubtful = spread.where(F.col("sites") <= sites * (1 + DOUBT)).select("key")
-    exact = lines.join(doubtful, "key").select("key", "source").distinct().groupBy("key").agg(F.count("source").alias("n"))
-    return spread.where(F.col("sites") > sites * (1 + DOUBT)).select("key").union(
-        exact.where(F.col("n") >= sites).select("key")
-    )
+    near = placed.join(doubtful, "key")
+    exact = None
+    for column in ("source", "body"):
+        counts = near.select("key", column).distinct().groupBy("key").count().where(F.col("count") >= sites).select("key")
+        exact = counts if exact is None else exact.join(counts, "key")
+    return spread.where(F.col("sites") > sites * (1 + DOUBT)).select("key").union(exact)
 
 
 def without_shared_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
     """`docs` with the lines that `sites` or more sources share taken out of
     their texts; adds n_lines_removed.
 
-    A document that consists of shared lines for more than half of its
-    characters is a copy of a whole document, not a page with boilerplate.  It
-    stays as it is, for a document-level step to judge.  Lines are compared
-    without surrounding spaces; blank lines, null and empty texts stay as they
-    are.  `docs` needs doc_id, text and source; other columns and repeated
+    Copies of one text, told by their longest line, count as one text however
+    many sites hold them, and keep their own lines.  Nothing is left of a
+    document that holds shared lines only.  Lines are compared without
+    surrounding spaces; blank lines, null and empty texts stay as they are.  `docs` needs doc_id, text and source; other columns and repeated
     rows are kept, an n_lines_removed among them is replaced.
     """
     lines = tables.stored(_lines(docs), "lines")
     removed = (
-        lines.join(shared_lines(lines, sites).withColumn("shared", F.lit(True)), "key", "left")
-        .groupBy("doc")
-        .agg(
-            F.sum("chars").alias("all_chars"),
-            F.sum(F.when(F.col("shared"), F.col("chars"))).alias("shared_chars"),
-            F.collect_set(F.when(F.col("shared"), F.col("place"))).alias("places"),
-        )
-        .where("shared_chars * 2 <= all_chars")
-        .select("doc", "places")
+        lines.join(shared_lines(lines, sites), "key").groupBy("doc").agg(F.collect_set("place").alias("places"))
     )
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i))
     cleaned = docs.withColumn("doc", F.xxhash64("doc_id", "text")).join(removed, "doc", "left")
