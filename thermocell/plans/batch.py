@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermocell import schemas
 from thermocell.functions import codec
@@ -22,7 +23,7 @@ from thermocell.operators.scan import bucket_width
 from thermocell.plans.order import lower_median
 from thermocell.session import new_job_dir, remove_own
 from thermocell.sources import feeds, tables
-from thermocell.sources.store import VersionedTable
+from thermocell.sources.keyed import KeyedTable
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,19 +67,27 @@ def enrich_snapshot_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_snapshot_flat(readings, hotels)
 
 
-def _upsert_by_id(spark: SparkSession, job: str, rows: DataFrame, increment_id: str) -> DataFrame:
-    table = VersionedTable(spark, new_job_dir(spark, job))
-    table.apply(increment_id, rows, accumulate.merge_latest("id"))
+def hotel_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored table of enriched hotels in `path`, one row per hotel id."""
+    return KeyedTable(spark, path, schemas.HOTEL, ["id"])
+
+
+def upsert_hotels(table: KeyedTable, rows: DataFrame, batch: int) -> DataFrame:
+    """Bring `table` up to date with one run's `rows`: of each id, the row of
+    the latest message stays.  Returns the whole table."""
+    table.upsert(rows, batch, accumulate.merge_latest("id"))
     return table.current()
 
 
-def hotel_latest_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_latest_enrichment(spark: SparkSession, data_dir: str, table: KeyedTable | None = None, batch: int = 0) -> DataFrame:
     """One as-of enriched row per hotel id (its latest message with a cell),
-    upserted into a table keyed by id."""
+    upserted into `table`, by default a new one, as run number `batch`."""
     readings, hotels = _inputs(spark, data_dir)
     scratch = new_job_dir(spark, "hotel_latest_enrichment")
-    rows = enrich.hotel_latest_enrichment(readings, hotels, _width(spark, data_dir), f"{scratch}/asof")
-    stored = _upsert_by_id(spark, "hotel_latest_enrichment", rows, "all")
+    width = _width(spark, data_dir)
+    enrich.hotel_latest_enrichment(readings, hotels, width, f"{scratch}/asof").write.parquet(f"{scratch}/rows")
+    rows = spark.read.schema(schemas.HOTEL).parquet(f"{scratch}/rows")
+    stored = upsert_hotels(table or hotel_table(spark, new_job_dir(spark, "latest_hotels")), rows, batch)
     remove_own(spark, scratch)
     return stored
 
@@ -90,12 +99,12 @@ def hotel_enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrichment_drift(enriched)
 
 
-def hotel_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_current_snapshot(spark: SparkSession, data_dir: str, table: KeyedTable | None = None, batch: int = 0) -> DataFrame:
     """One row per hotel id with its latest details and full cell history,
-    upserted into a table keyed by id."""
+    upserted into `table`, by default a new one, as run number `batch`."""
     readings, hotels = _inputs(spark, data_dir)
     rows = enrich.hotel_current_snapshot(readings, hotels)
-    return _upsert_by_id(spark, "hotel_current_snapshot", rows, "all")
+    return upsert_hotels(table or hotel_table(spark, new_job_dir(spark, "current_hotels")), rows, batch)
 
 
 def result_messages(enriched: DataFrame) -> DataFrame:
@@ -104,14 +113,19 @@ def result_messages(enriched: DataFrame) -> DataFrame:
     return enriched.select("seq", F.col("geohash").alias("msg_key"), codec.encode_hotel_row().alias("value"))
 
 
-def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each as-of enriched hotel as a result message keyed by its cell."""
-    out = new_job_dir(spark, "result_sink")
+def result_sink(spark: SparkSession, data_dir: str, topic: str | None = None, run: int = 0) -> DataFrame:
+    """Append each as-of enriched hotel as a result message keyed by its cell
+    to the folder `topic`, by default a new one, and return all messages there.
+
+    Each run has a number; one that is repeated replaces its own messages.
+    """
+    topic = topic or new_job_dir(spark, "result_sink")
+    scratch = new_job_dir(spark, "result_asof")
     readings, hotels = _inputs(spark, data_dir)
-    enriched = enrich.enrich_asof(readings, hotels, _width(spark, data_dir), f"{out}/asof")
-    feeds.write_messages(result_messages(enriched), f"{out}/messages")
-    remove_own(spark, f"{out}/asof")
-    return feeds.read_messages(spark, f"{out}/messages")
+    enriched = enrich.enrich_asof(readings, hotels, _width(spark, data_dir), scratch)
+    feeds.write_messages(result_messages(enriched), f"{topic}/run={run}", "overwrite")
+    remove_own(spark, scratch)
+    return feeds.read_messages(spark, topic)
 
 
 # --- raw feeds ------------------------------------------------------------
@@ -205,7 +219,8 @@ def batch_enrich_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_until_bad(spark: SparkSession, data_dir: str, out: str) -> None:
     """Enrich both raw feeds in arrival order into `out`, up to the first bad
-    message; raises BadMessageError there.  What was published before stays."""
+    message; raises BadMessageError there.  What was published before stays,
+    and a restart stops at the same message and adds nothing."""
     weather_rows, hotel_rows = _decoded_weather(spark, data_dir), _decoded_hotels(spark, data_dir)
     bad = feeds.bad_rows(weather_rows, feeds.WEATHER_FEED).unionByName(feeds.bad_rows(hotel_rows, feeds.HOTEL_FEED))
     first = bad.agg(F.min(F.struct("seq", "feed", "reason")).alias("first")).first()["first"]
@@ -214,7 +229,9 @@ def enrich_until_bad(spark: SparkSession, data_dir: str, out: str) -> None:
     hotels = feeds.good_rows(hotel_rows.where(reached), feeds.HOTEL_TYPED)
     scratch = new_job_dir(spark, "strict_asof")
     feeds_enriched = enrich.enrich_asof(readings, hotels, scratch=scratch)
-    feeds_enriched.select("*", F.col("geohash").alias("msg_key"), codec.encode_hotel_row().alias("value")).write.parquet(out)
+    feeds_enriched.select("*", F.col("geohash").alias("msg_key"), codec.encode_hotel_row().alias("value")).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/run=0")
     remove_own(spark, scratch)
     if first:
         raise BadMessageError(first["feed"], first["seq"], first["reason"])
@@ -302,16 +319,16 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_accumulator_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored daily accumulator from two increments of readings
-    (before and from the median seq), then re-apply the second, which the
-    increment log turns into a no-op."""
+    (before and from the median seq), then apply the second again, which
+    replaces it with itself."""
     readings = tables.weather_obs(spark, data_dir)
     split = lower_median(readings.select("seq"), "seq")
-    table = VersionedTable(spark, new_job_dir(spark, "daily_accumulator"))
+    totals = T.StructType([f for f in schemas.DAILY.fields if f.name != "temperature"])
+    table = KeyedTable(spark, new_job_dir(spark, "daily_accumulator"), totals, accumulate.DAILY_KEYS)
     first = accumulate.daily_increment(readings.where(F.col("seq") < split))
     second = accumulate.daily_increment(readings.where(F.col("seq") >= split))
-    table.apply(f"seq-below-{split}", first, accumulate.merge_daily)
-    table.apply(f"seq-from-{split}", second, accumulate.merge_daily)
-    table.apply(f"seq-from-{split}", second, accumulate.merge_daily)
+    for batch, increment in ((0, first), (1, second), (1, second)):
+        table.upsert(increment, batch, accumulate.merge_daily)
     return accumulate.daily_means(table.current())
 
 

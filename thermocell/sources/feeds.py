@@ -80,9 +80,9 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("outcome") == "bad").select("feed", "seq", "reason", "value")
 
 
-def write_messages(messages: DataFrame, path: str) -> None:
+def write_messages(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write (seq, msg_key, value) messages as a JSON-lines feed folder."""
-    messages.select("seq", "msg_key", "value").write.mode("errorifexists").json(path)
+    messages.select("seq", "msg_key", "value").write.mode(mode).json(path)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
