@@ -18,8 +18,10 @@ from thermocell.llm import tables
 
 LENGTH = 50
 # Bytes of a k-mer; a string of LENGTH bytes holds LENGTH - KMER + 1 of them.
-KMER = 24
+KMER = 20
 BASE = 0x9E3779B97F4A7C15
+# A region's start and its number of strings travel in one number.
+STRING_BITS = 6
 PLACE_BITS = np.uint64((1 << 31) - 1)
 
 
@@ -70,8 +72,9 @@ def _anchor_rows(batches):
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             found = anchors(text.encode())
             if len(found[0]):
-                columns = [pa.array(np.full(len(found[0]), doc_id)), *(pa.array(c) for c in found)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "region", "start", "strings"])
+                anchor, region, start, strings = found
+                columns = (np.full(len(start), doc_id), anchor, region, start << STRING_BITS | strings)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "anchor", "region", "place"])
 
 
 def _string_rows(batches):
@@ -114,7 +117,7 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     texts = docs.where(F.octet_length("text") >= LENGTH)
-    rows = texts.mapInArrow(_anchor_rows, "doc_id long, anchor long, region long, start long, strings long")
+    rows = texts.mapInArrow(_anchor_rows, "doc_id long, anchor long, region long, place long")
     together, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "region")
     met = (
         rows.withColumns({"first": F.min("doc_id").over(together), "last": F.max("doc_id").over(together)})
@@ -125,7 +128,12 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     repeated = F.col("doc_id") > F.col("own")
     compared = ~repeated & ((F.col("first") < F.col("doc_id")) | (F.col("doc_id") < F.col("last_own")))
     met = tables.stored(
-        met.where(repeated | compared).select("doc_id", "start", "strings", repeated.alias("repeated")), "shared_regions"
+        met.where(repeated | compared).select("doc_id", "place", repeated.alias("repeated")), "shared_regions"
+    ).select(
+        "doc_id",
+        F.shiftright("place", STRING_BITS).alias("start"),
+        F.col("place").bitwiseAND((1 << STRING_BITS) - 1).alias("strings"),
+        "repeated",
     )
     regions = met.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("regions"))
     strings = texts.join(regions, "doc_id").mapInArrow(_string_rows, "doc_id long, start long, string long")
