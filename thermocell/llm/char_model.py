@@ -48,8 +48,10 @@ def grams(text: str) -> np.ndarray:
     return codes
 
 
-def gram_counts(texts: list[str]) -> np.ndarray:
-    return np.bincount(np.concatenate([grams(t) for t in texts]), minlength=SYMBOLS**ORDER)
+def add_gram_counts(total: np.ndarray, texts: list[str]) -> None:
+    """Add the 4-grams of `texts` to `total`, one for each code."""
+    codes, counts = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
+    total[codes] += counts
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:

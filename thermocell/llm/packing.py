@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 
 import numpy as np
@@ -22,11 +21,6 @@ NUMBERED_TOGETHER = 50_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(spec: str) -> WordIds:
-    return WordIds(spec)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, sequence: int = SEQUENCE) -> DataFrame:
     """Token ids of each document, followed by `end_id`, cut to at most `sequence`.
 
@@ -40,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, sequence
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches):
-        encoder = _encoder(spec.value)
+        encoder = WordIds(spec.value)  # gone when the task ends, with all it has learnt
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocell.llm import tables
-from thermocell.llm.char_model import ORDER, SYMBOLS, gram_counts, grams, log_probabilities
+from thermocell.llm.char_model import ORDER, SYMBOLS, add_gram_counts, grams, log_probabilities
 
 # Share of a language's trusted documents below its threshold, and how many
 # times that perplexity a document may have.
@@ -75,14 +75,15 @@ def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     def count(batches):
         total, waiting, chars = np.zeros(SYMBOLS**ORDER, dtype=np.int64), [], 0
         for batch in batches:
-            for text in batch.column("text").to_pylist():
+            for value in batch.column("text"):
+                text = value.as_py()
                 waiting.append(text)
                 chars += len(text)
                 if chars > COUNTED_TOGETHER:
-                    total += gram_counts(waiting)
+                    add_gram_counts(total, waiting)
                     waiting, chars = [], 0
         if waiting:
-            total += gram_counts(waiting)
+            add_gram_counts(total, waiting)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
 
@@ -107,18 +108,16 @@ def losses(docs: DataFrame, log_probability: np.ndarray, unwanted: frozenset[str
     def score(batches):
         table, toxic = model.value
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            words = [WORD.findall((t or "").lower()) for t in texts]
-            loss = [-float(table[grams(t)].mean(dtype=np.float64)) if t else None for t in texts]
+            found = []
+            for value in batch.column("text"):  # one text's words at a time
+                text = value.as_py() or ""
+                words = WORD.findall(text.lower())
+                loss = -float(table[grams(text)].mean(dtype=np.float64)) if text else None
+                found.append((len(text), loss, repeated_share(words), not toxic.isdisjoint(words)))
+            columns = list(zip(*found, strict=True)) or [()] * 4
+            kinds = (pa.int64(), pa.float64(), pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("lang"),
-                    pa.array([len(t or "") for t in texts], pa.int64()),
-                    pa.array(loss, pa.float64()),
-                    pa.array([repeated_share(w) for w in words], pa.float64()),
-                    pa.array([not toxic.isdisjoint(w) for w in words], pa.bool_()),
-                ],
+                [batch.column("doc_id"), batch.column("lang"), *map(pa.array, columns, kinds)],
                 ["doc_id", "lang", "chars", "loss", "repeated", "toxic"],
             )
 
