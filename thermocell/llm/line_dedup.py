@@ -19,22 +19,31 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per non-blank line of each document.  `body` is the key of the
-    document's longest line, which copies of one text have in common."""
-    lines = F.split("text", "\n")
+def _keys(text: Column) -> Column:
+    """The key of each line of a text; null for blank ones."""
+    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", _line_key(line)))
+
+
+def _body(text: Column) -> Column:
+    """What copies of one text have in common, and different texts with shared
+    lines have not: the longest line and the one with the smallest key."""
     longest = F.array_max(
         F.transform(
-            lines,
+            F.split(text, "\n"),
             lambda line: F.named_struct(F.lit("chars"), F.length(F.trim(line)), F.lit("key"), _line_key(line)),
         )
     )
-    # Beside posexplode, these columns would be computed once for every line.
+    return F.xxhash64(longest["key"], F.array_min(_keys(text)))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc, source, body, key): each distinct non-blank line of each document."""
+    # Beside explode, these columns would be computed once for every line.
     whole = docs.select(
-        F.xxhash64("doc_id", "text").alias("doc"), "source", longest["key"].alias("body"), lines.alias("lines")
+        F.xxhash64("doc_id", "text").alias("doc"), "source", _body(F.col("text")).alias("body"),
+        F.array_distinct(_keys(F.col("text"))).alias("keys"),
     )
-    split = whole.select("doc", "source", "body", F.posexplode("lines").alias("place", "line")).where(F.trim("line") != "")
-    return split.select("doc", "source", "body", "place", _line_key(F.col("line")).alias("key"))
+    return whole.select("doc", "source", "body", F.explode("keys").alias("key")).where("key is not null")
 
 
 def shared_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
@@ -64,27 +73,30 @@ def without_shared_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
     """`docs` with the lines that `sites` or more sources share taken out of
     their texts; adds n_lines_removed.
 
-    Copies of one text, told by their longest line, count as one text however
-    many sites hold them, and keep their own lines.  Nothing is left of a
-    document that holds shared lines only.  Lines are compared without
-    surrounding spaces; blank lines, null and empty texts stay as they are.  `docs` needs doc_id, text and source; other columns and repeated
-    rows are kept, an n_lines_removed among them is replaced.
+    Copies of one text count as one text however many sites hold them, and
+    keep their own lines.  Nothing is left of a document that holds shared
+    lines only.  Lines are compared without surrounding spaces; blank lines,
+    null and empty texts stay as they are, and an empty table stays empty.
+    `docs` needs doc_id, text and source; other columns and repeated rows are
+    kept, an n_lines_removed among them is replaced.
     """
     lines = tables.stored(_lines(docs), "lines")
-    removed = (
-        lines.join(shared_lines(lines, sites), "key").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    shared = lines.join(shared_lines(lines, sites), "key").groupBy("doc").agg(F.collect_set("key").alias("shared"))
+    # The rows travel as one column, apart from the names used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("doc"))
+    joined = rows.join(shared, "doc", "left")
+    own = F.filter(
+        F.split("row.text", "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains("shared", _line_key(line))
     )
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i))
-    cleaned = docs.withColumn("doc", F.xxhash64("doc_id", "text")).join(removed, "doc", "left")
-    return cleaned.select(
+    return joined.select("row", "shared", own.alias("own")).select(
         *(
-            F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
+            F.when(F.col("shared").isNull(), F.col("row.text")).otherwise(F.array_join("own", "\n")).alias("text")
             if c == "text"
-            else F.col(c)
+            else F.col("row").getField(c).alias(c)
             for c in docs.columns
             if c != "n_lines_removed"
         ),
-        F.coalesce(F.size("places"), F.lit(0)).alias("n_lines_removed"),
+        F.when(F.col("shared").isNull(), 0).otherwise(F.size(F.split("row.text", "\n")) - F.size("own")).alias("n_lines_removed"),
     )
 
 
