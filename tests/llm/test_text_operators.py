@@ -197,3 +197,54 @@ def test_crc_of_ids_is_unsigned(spark):
     rows = packing.pack_documents(documents(spark, ["", "a b"])).collect()
     end = np.array([1], dtype="<u4").tobytes()
     assert next(r.ids_crc32 for r in rows if r.doc_id == 0) == zlib.crc32(end)
+
+
+def test_a_shared_line_goes_even_if_it_is_the_longest(spark):
+    notice = "This made-up notice about cookies is longer than all that the pages around it say."
+    texts = [f"page {i} is short\n{notice}" for i in range(200)]
+    docs = documents(spark, texts, source=[f"site{i % 40}" for i in range(200)])
+    docs = docs.selectExpr("*", "doc_id + 1 as doc", "'kept' as places", "1 as row", "2 as shared")
+    rows = line_dedup.without_shared_lines(docs).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: f"page {i} is short" for i in range(200)}
+    assert all((r.doc, r.places, r.row, r.shared) == (r.doc_id + 1, "kept", 1, 2) for r in rows)
+    assert line_dedup.without_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_shared_lines_against_plain_counts(spark):
+    rng = random.Random(8)
+    common = [f"common line {i}" for i in range(40)]
+    rows = [(f"own {i}\n" + "\n".join(rng.sample(common, rng.randint(0, 4))), f"site{rng.randint(0, 9)}") for i in range(150)]
+    sites = {}
+    for text, source in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(source)
+    docs = documents(spark, [t for t, _ in rows], source=[s for _, s in rows])
+    got = {r.doc_id: r.text for r in line_dedup.without_shared_lines(docs).collect()}
+    assert got == {
+        i: "\n".join(x for x in t.split("\n") if not x.strip() or len(sites[x.strip()]) < line_dedup.SITES)
+        for i, (t, _) in enumerate(rows)
+    }
+
+
+def test_short_benchmark_items(spark):
+    items = ["alpha", "beta gamma", "one two three four five", "a b c d e f", " ".join(f"i{n}" for n in range(10))]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["an Alpha male", "beta, gamma!", "one two three four six", "so one two three four five", "a x c d e f", "a x c d y f"]
+    long = items[4].split()
+    for changed in ((0, 9), (3, 6), (4, 5), (1, 4, 7)):
+        texts.append(" ".join("other" if i in changed else w for i, w in enumerate(long)))
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_passages(documents(spark, texts), bench).collect()}
+    assert found == {(0, 0), (1, 1), (3, 2), (4, 3), (6, 4), (7, 4), (8, 4)}
+
+
+def test_number_signs_are_no_letters(spark):
+    model = language_id.fit(documents(spark, ["the house"], lang=["en"]))
+    rows = language_id.predict_languages(documents(spark, ["\u00bd", "\u2461 7", "\u00e9", ""]), model).collect()
+    assert [r.lang_pred for r in sorted(rows)] == ["und", "und", "en", "und"]
+
+
+def test_long_host_lists_are_exact_for_every_host(spark):
+    hosts = spark.range(30_000).selectExpr("concat('h', id, '.example.org') as key", "id % 3 = 0 as listed")
+    cascades = url_filter.build_cascades(hosts, most=4_000)
+    assert len(cascades) == 3 and min(map(len, cascades)) > 2
+    assert hosts.where(url_filter.is_listed(url_filter.F.col("key"), cascades) != url_filter.F.col("listed")).count() == 0

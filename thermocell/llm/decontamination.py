@@ -11,8 +11,12 @@ from thermocell.llm import tables
 WINDOW = 15
 AGREEING = 12
 # Word positions that each mask hashes; it ignores the positions between.
-# Whichever three of 15 words are changed, one of the masks still fits somewhere.
+# Whichever three of 15 words are changed, one of the first two masks still
+# fits somewhere.  Shorter items (of as many words as stated) may have two
+# changed ones, which leave three in a row, or under 6 words none.
 MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 5))
+SHORT_MASKS = {tuple(range(n)): (n, n) for n in (1, 2, 4, 5)} | {(0, 1, 2): (3, WINDOW - 1)}
+WHOLE = 6
 # Benchmark hashes that are sent to every executor at once (16 bytes each).
 # A larger benchmark is compared slice by slice.
 HASHES_AT_ONCE = 2_000_000
@@ -24,14 +28,20 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, words: str, place: str) -> DataFrame:
+def _masks_for(items: DataFrame) -> list[tuple[int, ...]]:
+    """The masks that the lengths of the benchmark's items call for."""
+    lengths = items.agg(F.collect_set(F.least(F.size("item_words"), F.lit(WINDOW)))).first()[0]
+    return [*MASKS, *(m for m, (least, most) in SHORT_MASKS.items() if any(least <= n <= most for n in lengths))]
+
+
+def _seeds(rows: DataFrame, words: str, place: str, masks: list[tuple[int, ...]]) -> DataFrame:
     """One row per place in `words` and mask, with the mask's hash as `seed`."""
     places = rows.select(
         "*", F.explode(F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1))).alias(place)
     )
     masked = [
         F.xxhash64(F.lit(number), *(F.get(F.col(words), F.col(place) + offset) for offset in mask))
-        for number, mask in enumerate(MASKS)
+        for number, mask in enumerate(masks)
     ]
     return places.select("*", F.explode(F.array(*masked)).alias("seed"))
 
@@ -59,23 +69,24 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places in the document (of an item of fewer words: four fifths of them).
     words_agreeing is their greatest number, first_word where the item's
     first word falls in the document; it can be negative.  Items under 6 words
-    and null texts match nothing, repeated rows count once, and other columns
+    must be there as they are; those without words and null texts match nothing, repeated rows count once, and other columns
     are ignored.  All places of all documents are compared.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words")).where(
-        F.size("item_words") > max(mask[-1] for mask in MASKS)
+        F.size("item_words") > 0
     )
     items = tables.stored(items.distinct(), "benchmark_words")
-    hashes = items.agg(F.sum(F.size("item_words")) * len(MASKS)).first()[0] or 0
+    masks = _masks_for(items)
+    hashes = items.agg(F.sum(F.size("item_words")) * len(masks)).first()[0] or 0
     slices = -(-hashes // HASHES_AT_ONCE) or 1
     words = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     found = None
     for number in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id", "item_words"), F.lit(slices)) == number)
         numbered = part.withColumn("item_key", F.xxhash64("item_id", "item_words"))
-        index = _seeds(numbered, "item_words", "item_place").select("seed", "item_key", "item_place").distinct()
+        index = _seeds(numbered, "item_words", "item_place", masks).select("seed", "item_key", "item_place").distinct()
         aligned = (
-            _seeds(words, "words", "place")
+            _seeds(words, "words", "place", masks)
             .join(F.broadcast(index), "seed")
             .join(F.broadcast(numbered), "item_key")
             .withColumn("shift", F.col("place") - F.col("item_place"))
@@ -90,7 +101,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = aligned.where(first).select(
             "doc_id", "item_id", "shift", F.size("item_words").alias("n"), _most_agreeing().alias("agreeing")
         )
-        enough = F.ceil(F.least(F.col("n"), F.lit(WINDOW)) * (AGREEING / WINDOW))
+        enough = F.when(F.col("n") < WHOLE, F.col("n")).otherwise(
+            F.ceil(F.least(F.col("n"), F.lit(WINDOW)) * (AGREEING / WINDOW))
+        )
         hits = hits.where(F.col("agreeing") >= enough)
         found = hits if found is None else found.union(hits)
     best = F.max(F.struct("agreeing", (-F.col("shift")).alias("back")))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +15,14 @@ from thermocell.llm import tables
 
 UNKNOWN = "und"
 # Labelled documents per language that the model is fitted on (those whose
-# hashed ids come first), and the most frequent words of each that it keeps.
+# hashed ids come first); all their words are learnt.
 DOCUMENTS = 5000
 # Groups that the documents of a language are chosen in, so that a language with
 # most of the documents keeps more than one task busy.
 GROUPS = 50
-WORDS = 30_000
 LONGEST = 4
 MEMO_WORDS = 300_000
-LETTERS = re.compile(r"[^\W\d_]+").findall
+LETTERS = regex.compile(r"\p{L}+").findall
 
 
 def letter_groups(word: str, length: int) -> list[str]:
@@ -132,8 +131,8 @@ def _predictor(key: str, sent) -> Predictor:
 
 
 def fit(docs: DataFrame) -> LanguageModel:
-    """Fit on labelled documents (doc_id, text, lang): at most DOCUMENTS per
-    language, of which at most WORDS words each come to the driver."""
+    """Fit on labelled documents (doc_id, text, lang): the words of at most
+    DOCUMENTS per language come to the driver."""
     labelled = docs.where("lang is not null and text is not null")
     hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
     within = Window.partitionBy("lang", F.pmod("hash", F.lit(GROUPS))).orderBy("hash", "doc_id")
@@ -141,9 +140,7 @@ def fit(docs: DataFrame) -> LanguageModel:
     chosen = tables.stored(chosen.select("doc_id"), "language_sample")
     texts = labelled.join(tables.broadcast_if_small(chosen), "doc_id", "left_semi")
     words = texts.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= WORDS)
-    return LanguageModel([tuple(r) for r in common.select("lang", "word", "count").collect()])
+    return LanguageModel([tuple(r) for r in words.groupBy("lang", "word").count().collect()])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -15,8 +15,8 @@ ALLOW, BLOCK = "allow", "block"
 RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
 # Words that put a host on the block list if its first label has them.
 LISTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
-# Bits and hash functions per key of a filter, and the longest list that one
-# cascade takes (10 MB of filters).
+# Bits and hash functions per key of a filter, and the listed keys that one
+# cascade takes (10 MB of filters); longer lists are split over several.
 BITS_PER_KEY = 10
 HASHES = 4
 MOST_KEYS = 8_000_000
@@ -85,16 +85,32 @@ def build_cascade(universe: DataFrame) -> list[BloomFilter]:
     inside, outside = universe.where("listed"), universe.where("not listed")
     cascade: list[BloomFilter] = []
     while count := inside.count():
-        if count > MOST_KEYS:
-            raise ValueError(f"{count} keys for one filter, at most {MOST_KEYS}: join so long a list instead")
         cascade.append(_build(inside, len(cascade), count))
         passed = outside.where(cascade[-1].may_hold(F.col("key")))
         inside, outside = tables.stored(passed, "filter_level"), inside
     return cascade
 
 
-def is_listed(key: Column, cascade: list[BloomFilter]) -> Column:
-    """Whether a key of the universe is listed: the first filter that lacks it decides."""
+def build_cascades(universe: DataFrame, most: int = MOST_KEYS) -> list[list[BloomFilter]]:
+    """Cascades for parts of `universe`, dealt out by hash, of about `most` listed keys each."""
+    count = universe.where("listed").count() // most + 1
+    return [build_cascade(universe.where(_cascade_of(F.col("key"), count) == i)) for i in range(count)]
+
+
+def _cascade_of(key: Column, count: int) -> Column:
+    return F.pmod(F.crc32(key.cast("binary")), F.lit(count))
+
+
+def is_listed(key: Column, cascades: list[list[BloomFilter]]) -> Column:
+    """Whether a key of the universe is listed, by the cascade that is asked for it."""
+    answer = _decided(key, cascades[0])
+    for i, cascade in enumerate(cascades[1:], 1):
+        answer = F.when(_cascade_of(key, len(cascades)) == i, _decided(key, cascade)).otherwise(answer)
+    return answer
+
+
+def _decided(key: Column, cascade: list[BloomFilter]) -> Column:
+    """The first filter that lacks the key decides."""
     answer = F.lit(len(cascade) % 2 == 1)
     for level in reversed(range(len(cascade))):
         answer = F.when(cascade[level].may_hold(key), answer).otherwise(F.lit(level % 2 == 1))
@@ -127,10 +143,10 @@ def judge_urls(pages: DataFrame, listed: Column, rules=RULES) -> DataFrame:
     hosts = pages.select(host.alias("host")).distinct()
     universe = hosts.select(F.explode(domains(F.col("host"))).alias("key")).distinct()
     universe = tables.stored(universe.withColumn("listed", F.coalesce(listed, F.lit(False))), "domains")
-    cascade = build_cascade(universe)
+    cascades = build_cascades(universe)
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = _rule(F.col("host"), F.col("path"), rules)
-    blocked = F.exists(domains(F.col("host")), lambda key: is_listed(key, cascade))
+    blocked = F.exists(domains(F.col("host")), lambda key: is_listed(key, cascades))
     own = F.when(blocked, F.lit(BLOCK)).otherwise(F.lit(ALLOW))
     return parts.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"))
 
