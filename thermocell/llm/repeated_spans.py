@@ -141,7 +141,8 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     single = strings.withColumn("lowest", lowest).where("doc_id > lowest")
     spans = met.where("repeated").select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
     spans = spans.union(single.select("doc_id", "start", F.col("start") + LENGTH))
-    found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    # Stored first, so that the comparison's shuffle files can go before all texts are cut.
+    found = tables.stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found")), "spans")
     return docs.join(found, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, kept binary, spans array<struct<start: long, end: long>>"
     )
