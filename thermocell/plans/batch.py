@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from thermocell import schemas
 from thermocell.functions import codec
-from thermocell.operators import accumulate, enrich, hotels as hotel_reports, quality, weather
+from thermocell.operators import accumulate, enrich, hotels as hotel_reports, quality, stations, weather
 from thermocell.operators.scan import bucket_width
 from thermocell.plans.order import lower_median
 from thermocell.session import new_job_dir, remove_own
@@ -107,6 +107,11 @@ def hotel_current_snapshot(spark: SparkSession, data_dir: str, table: KeyedTable
     return upsert_hotels(table or hotel_table(spark, new_job_dir(spark, "current_hotels")), rows, batch)
 
 
+def enrich_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotels without weather in their cell, with that of the nearest station."""
+    return stations.enrich_nearest_station(*_inputs(spark, data_dir))
+
+
 def result_messages(enriched: DataFrame) -> DataFrame:
     """(seq, msg_key, value) result messages: keyed by cell, with the
     history always present (`[]` when empty)."""
