@@ -160,6 +160,7 @@ def resample(
     """
     gains = bucket_gains(bucket_counts(docs, max_words), bucket_counts(target, max_words))
     scored = _weighed(docs, gains, max_words).withColumn("score", F.col("weight") + gumbel_noise(F.col("doc_id"), seed))
+    scored = tables.stored(scored, "weights")  # sorting reads it twice
     # Sorted over all tasks; the new id holds a row's task and its place there.
     ordered = scored.withColumn("eligible", F.col("n_words") >= least_words).orderBy(
         F.desc("eligible"), F.desc("score"), "doc_id"
