@@ -93,7 +93,7 @@ def test_days_order_as_text(spark):
 
 
 def test_arriving_records_are_replaced(spark):
-    stale = [("2017-09-04", 24.123, None), ("2017-08-04", 28.123, None)]
+    stale = [("2016-11-02", 7.5, None), ("2016-10-19", 11.25, None)]
     asof, snap = both(spark, [], [(1, 10, "a", stale)])
     assert asof == {1: []} and snap == {1: []}
 
