@@ -34,16 +34,16 @@ def letter_groups(word: str, length: int) -> list[str]:
 class LanguageModel:
     """Log frequencies of words and letter groups per language."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]):
-        """counts: (language, word, occurrences)."""
-        self.languages = sorted({lang for lang, _, _ in counts})
-        tallies = [{lang: defaultdict(int) for lang in self.languages} for _ in range(LONGEST + 1)]
-        for lang, word, n in counts:
-            tallies[0][lang][word] += n
-            for length in range(1, LONGEST + 1):
-                tally = tallies[length][lang]
-                for group in letter_groups(word, length):
-                    tally[group] += n
+    def __init__(self, counts: dict[str, dict[str, int]]):
+        """counts: occurrences of each word, by language."""
+        self.languages = sorted(counts)
+        tallies = [counts, *({lang: defaultdict(int) for lang in counts} for _ in range(LONGEST))]
+        for lang, words in counts.items():
+            for word, n in words.items():
+                for length in range(1, LONGEST + 1):
+                    tally = tallies[length][lang]
+                    for group in letter_groups(word, length):
+                        tally[group] += n
         # By length, words at 0: each group's row in the log frequencies per language.
         self.rows: list[dict[str, int]] = []
         logs = [np.zeros((0, len(self.languages)), dtype=np.float32)]
@@ -140,7 +140,11 @@ def fit(docs: DataFrame) -> LanguageModel:
     chosen = tables.stored(chosen.select("doc_id"), "language_sample")
     texts = labelled.join(tables.broadcast_if_small(chosen), "doc_id", "left_semi")
     words = texts.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    return LanguageModel([tuple(r) for r in words.groupBy("lang", "word").count().collect()])
+    counts: dict[str, dict[str, int]] = {}
+    for batch in words.groupBy("lang", "word").count().toArrow().to_batches():
+        for lang, word, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            counts.setdefault(lang, {})[word] = n
+    return LanguageModel(counts)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
