@@ -135,11 +135,13 @@ def test_interleaving_across_many_hotels_matches_brute_force(spark):
             w_rows.append((seq, rnd.choice(["hot", "hot", "hot", "cold"]), f"d{rnd.randint(1, 9)}", rnd.randint(-40, 40) / 4))
     # Small buckets and hotel blocks force the multi-bucket and multi-block paths.
     from thermocell.operators import asof as asof_mod
+    from thermocell.operators.scan import ArrivalBuckets
 
+    buckets = ArrivalBuckets(tuple(float(n) for n in range(0, 401, 50)), parts=3)
     old = asof_mod.HOTEL_BLOCK
     asof_mod.HOTEL_BLOCK = 4
     try:
-        got = histories(enrich.enrich_asof(readings(spark, w_rows), hotels(spark, h_rows), width=17))
+        got = histories(enrich.enrich_asof(readings(spark, w_rows), hotels(spark, h_rows), buckets))
     finally:
         asof_mod.HOTEL_BLOCK = old
     for hseq, _, cell in h_rows:

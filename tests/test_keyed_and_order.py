@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermocell import schemas
-from thermocell.operators import accumulate, weather
+from thermocell.operators import accumulate, scan, weather
 from thermocell.plans import batch, order
 from thermocell.sources import tables
 from thermocell.sources.keyed import KeyedTable
@@ -20,8 +20,8 @@ DAILY = T.StructType([f for f in schemas.DAILY.fields if f.name != "temperature"
 
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 5001])
 def test_lower_median_matches_sorting(spark, n, monkeypatch):
-    # Few candidates allowed, so the narrowing rounds run even on small input.
-    monkeypatch.setattr(order, "MAX_CANDIDATES", 50)
+    # Small ranges, so that small input has many of them too.
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 50)
     rnd = random.Random(n)
     values = [rnd.randrange(0, 10**12) for _ in range(n)]
     values += values[: n // 3]  # repeated values count once
@@ -31,13 +31,34 @@ def test_lower_median_matches_sorting(spark, n, monkeypatch):
 
 
 def test_kth_smallest_at_the_ends(spark, monkeypatch):
-    monkeypatch.setattr(order, "MAX_CANDIDATES", 20)
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 20)
     df = spark.range(0, 3000).select((F.col("id") * 7).alias("seq"))
     assert order.kth_smallest_distinct(df, "seq", 0) == 0
     assert order.kth_smallest_distinct(df, "seq", 2999) == 2999 * 7
     assert order.kth_smallest_distinct(df, "seq", 1234) == 1234 * 7
 
 
+def test_no_value_has_a_rank_beyond_the_last(spark):
+    with pytest.raises(ValueError, match="no value"):
+        order.kth_smallest_distinct(spark.range(3).withColumnRenamed("id", "seq"), "seq", 3)
+    with pytest.raises(ValueError, match="no value"):
+        order.lower_median(spark.createDataFrame([(None,)], "seq long"), "seq")
+
+
+@pytest.mark.parametrize("ranges", [1000, 4])
+def test_buckets_hold_equally_many_messages_despite_a_gap(spark, monkeypatch, ranges):
+    monkeypatch.setattr(scan, "MAX_RANGES", ranges)
+    # Half of the messages lie beyond a gap as wide as a million of them.
+    df = spark.range(4000).select(F.when(F.col("id") < 2000, F.col("id")).otherwise(F.col("id") + 10**9).alias("seq"))
+    buckets = scan.arrival_buckets([df.where("seq < 1000"), df.where("seq >= 1000")], rows_per_bucket=250)
+    found = scan.with_bucket(df, buckets, "b").groupBy("b").agg(F.count("*").alias("n"), F.min("seq"), F.max("seq"))
+    rows = sorted(map(tuple, found.collect()))
+    # A range that the gap cuts may stay whole, but no bucket holds more than a range.
+    assert len(rows) >= 12 and max(n for _, n, _, _ in rows) <= 1.1 * 4000 / min(ranges, 16)
+    assert all(before[3] < after[2] for before, after in zip(rows, rows[1:]))
+    assert scan.arrival_buckets([df]).single
+
+
 def _daily(table):
     return {(r["geohash"], r["day"]): (r["readings"], r["temperature_sum"]) for r in table.current().collect()}
 

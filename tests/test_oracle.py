@@ -35,6 +35,8 @@ CASES = {
     "cells_without_hotels": (batch.cells_without_hotels, quality.CELLS_WITHOUT_HOTELS_SQL),
     "hotels_without_history": (batch.hotels_without_history, quality.HOTELS_WITHOUT_HISTORY_SQL),
     "cell_case_mismatch": (batch.cell_case_mismatch, quality.CELL_CASE_MISMATCH_SQL),
+    "missing_temperature_effect": (batch.missing_temperature_effect, quality.MISSING_TEMPERATURE_EFFECT_SQL),
+    "station_bias": (batch.station_bias, quality.STATION_BIAS_SQL),
     "repeated_messages": (batch.repeated_messages, quality.REPEATED_MESSAGES_SQL),
     "cell_day_coverage": (batch.cell_day_coverage, quality.CELL_DAY_COVERAGE_SQL),
     "hotel_versions": (batch.hotel_versions, hotel_reports.HOTEL_VERSIONS_SQL),
@@ -93,13 +95,13 @@ def test_query_matches_sql(spark, small_dir, duck, name):
 def test_many_bucket_path_matches_sql(spark, small_dir, duck, tmp_path, flat):
     """The path large inputs take: many arrival buckets, intermediates written
     once to a scratch folder."""
-    from thermocell.operators.scan import BucketPlan
+    from thermocell.operators.scan import arrival_buckets
     from thermocell.sources import tables
 
     readings = tables.weather_obs(spark, small_dir)
     hotels = tables.hotel_arrivals(spark, small_dir)
-    span = duck.execute("SELECT max(seq) - min(seq) + 1 FROM weather_obs").fetchall()[0][0]
-    plan = BucketPlan(max(1, span // 12), 12)
+    plan = arrival_buckets([readings, hotels], rows_per_bucket=250)
+    assert len(plan.bounds) > 8
     if flat:
         df = enrich.enrich_asof_flat(readings, hotels, plan, str(tmp_path / "scratch"))
         sql = enrich.ENRICH_ASOF_FLAT_SQL

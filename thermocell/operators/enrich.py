@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from thermocell import schemas
 from thermocell.operators import asof
-from thermocell.operators.scan import bucket_width
+from thermocell.operators.scan import ArrivalBuckets, arrival_buckets
 from thermocell.operators.weather import cell_history, daily_count_sum, reading_values, with_mean
 from thermocell.sources.tables import one_per_seq
 
@@ -59,7 +59,7 @@ def enrich_snapshot(readings: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def enrich_asof(
-    readings: DataFrame, hotels: DataFrame, width: int | None = None, scratch: str | None = None
+    readings: DataFrame, hotels: DataFrame, buckets: ArrivalBuckets | None = None, scratch: str | None = None
 ) -> DataFrame:
     """Each hotel message with its cell's history as it stood on arrival.
 
@@ -67,22 +67,22 @@ def enrich_asof(
     """
     values = reading_values(readings)
     hotel_cols = hotels_by_cell(hotels, ["seq", "geohash", *PAYLOAD])
-    if width is None:
-        width = bucket_width([values, hotel_cols])
-    nested = asof.hotel_histories(asof.as_of_served(values, hotel_cols, width, scratch))
+    if buckets is None:
+        buckets = arrival_buckets([values, hotel_cols])
+    nested = asof.hotel_histories(asof.as_of_served(values, hotel_cols, buckets, scratch))
     return _hotel_output(nested.select("seq", "geohash", "__hotel.*", "temperature_records"), F.col("temperature_records"))
 
 
 def enrich_asof_flat(
-    readings: DataFrame, hotels: DataFrame, width: int | None = None, scratch: str | None = None
+    readings: DataFrame, hotels: DataFrame, buckets: ArrivalBuckets | None = None, scratch: str | None = None
 ) -> DataFrame:
     """One row per hotel message and as-of history record; a hotel with an
     empty history keeps one row with null day and temperature."""
     values = reading_values(readings)
     hotel_cols = hotels_by_cell(hotels, ["seq", "geohash", "id"])
-    if width is None:
-        width = bucket_width([values, hotel_cols])
-    rows = asof.hotel_history_rows(asof.as_of_served(values, hotel_cols, width, scratch))
+    if buckets is None:
+        buckets = arrival_buckets([values, hotel_cols])
+    rows = asof.hotel_history_rows(asof.as_of_served(values, hotel_cols, buckets, scratch))
     return rows.select("seq", F.col("__hotel.id").alias("id"), "geohash", "day", "temperature")
 
 
@@ -102,14 +102,14 @@ def latest_message_per_id(hotels: DataFrame) -> DataFrame:
 
 
 def hotel_latest_enrichment(
-    readings: DataFrame, hotels: DataFrame, width: int | None = None, scratch: str | None = None
+    readings: DataFrame, hotels: DataFrame, buckets: ArrivalBuckets | None = None, scratch: str | None = None
 ) -> DataFrame:
     """One as-of enriched row per hotel id: that of its latest message.
 
     Only the chosen messages are enriched: a hotel's as-of history depends
     on the readings before it alone, not on the other hotels.
     """
-    return enrich_asof(readings, latest_message_per_id(hotels), width, scratch)
+    return enrich_asof(readings, latest_message_per_id(hotels), buckets, scratch)
 
 
 def hotel_current_snapshot(readings: DataFrame, hotels: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ per cell (or per cell and day) to any join, never its raw readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from thermocell.operators.scan import bucket_width, running_totals, seq_bucket
+from thermocell.operators.scan import ArrivalBuckets, arrival_buckets, running_totals, with_bucket
 from thermocell.sources.tables import one_per_seq
 
 # A day written as yyyy-mm-dd with ASCII digits; \z anchors at the very end.
@@ -28,14 +30,14 @@ def cell_key(cell):
     return F.translate(F.trim(cell), _UPPER, _LOWER)
 
 
-def late_readings(readings: DataFrame, width: int | None = None) -> DataFrame:
+def late_readings(readings: DataFrame, buckets: ArrivalBuckets | None = None) -> DataFrame:
     """Readings for a day earlier (as text) than the latest day their cell
     had already reported by then: (seq, geohash, day, latest_day)."""
     cells = one_per_seq(readings.where(F.col("geohash").isNotNull()).select("seq", "geohash", "wthr_date"))
-    if width is None:
-        width = bucket_width([cells])
+    if buckets is None:
+        buckets = arrival_buckets([cells])
     scanned = running_totals(
-        cells.withColumn("__b", seq_bucket(F.col("seq"), width)),
+        with_bucket(cells, buckets, "__b"),
         keys=["geohash"],
         order="seq",
         block="__b",
@@ -171,6 +173,59 @@ def repeated_messages(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def missing_temperature_effect(readings: DataFrame, hotels: DataFrame, buckets: ArrivalBuckets | None = None) -> DataFrame:
+    """Daily means that readings without °C, counted as 0 °C, have distorted.
+
+    Each comes with the mean of the other readings, null if there are none, and
+    the number of hotels that arrived in the cell after its first such reading
+    and so were published with a wrong value.
+    """
+    unknown = F.col("avg_tmpr_c").isNull()
+    rows = readings.where("geohash is not null and wthr_date is not null")
+    days = (
+        one_per_seq(rows.select("seq", "geohash", F.col("wthr_date").alias("day"), "avg_tmpr_c"))
+        .groupBy("geohash", "day")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(unknown, F.lit(1))).alias("missing"),
+            F.avg(F.coalesce("avg_tmpr_c", F.lit(0.0))).alias("temperature"),
+            F.avg("avg_tmpr_c").alias("corrected"),
+            F.min(F.when(unknown, F.col("seq"))).alias("first"),
+        )
+        .where("missing > 0")
+    )
+    details = F.struct("day", "readings", "missing", "temperature", "corrected")
+    last = hotels.where("geohash is not null and id is not null").groupBy("geohash", "id").agg(F.max("seq").alias("last"))
+    # Counted from the latest arrival back: a day then finds the hotels after it.
+    backwards = days.select("geohash", (-F.col("first")).alias("seq"), details.alias("details")).unionByName(
+        last.select("geohash", (-F.col("last")).alias("seq")), allowMissingColumns=True
+    )
+    bucketed = with_bucket(backwards, buckets or arrival_buckets([readings, hotels]).reversed(), "block")
+    hotel = F.col("details").isNull().cast("long")
+    counted = running_totals(bucketed, keys=["geohash"], order="seq", block="block", sums={"hotels": hotel})
+    return counted.where("details is not null").select("geohash", "details.*", "hotels")
+
+
+def station_bias(readings: DataFrame) -> DataFrame:
+    """How much warmer or colder each station reads than the others of its cell.
+
+    A station is a position in a cell.  Its difference on a day is taken from
+    sums per station and per cell, so no two stations are ever paired; the days
+    that it shares with others weigh the same.
+    """
+    finite = [F.abs(c) < float("inf") for c in ("avg_tmpr_c", "lat", "lng")]
+    known = readings.where(reduce(Column.__and__, finite)).where("geohash is not null and wthr_date is not null")
+    values = one_per_seq(known.select("seq", "geohash", "wthr_date", "lat", "lng", "avg_tmpr_c"))
+    own = values.groupBy("geohash", "wthr_date", "lat", "lng").agg(F.count(F.lit(1)).alias("n"), F.sum("avg_tmpr_c").alias("s"))
+    cell = own.groupBy("geohash", "wthr_date").agg(F.sum("n").alias("all_n"), F.sum("s").alias("all_s"))
+    shared = own.join(cell, ["geohash", "wthr_date"]).where("all_n > n")
+    difference = F.col("s") / F.col("n") - (F.col("all_s") - F.col("s")) / (F.col("all_n") - F.col("n"))
+    return shared.groupBy("geohash", "lat", "lng").agg(
+        F.count(F.lit(1)).alias("days"), F.avg(difference).alias("bias_c"), F.stddev_pop(difference).alias("spread_c")
+    )
+
+
+
 # The same results as SQL over the landed tables (DuckDB), for tests.
 LATE_READINGS_SQL = """
 WITH w AS (SELECT DISTINCT seq, wthr_date, geohash FROM weather_obs WHERE geohash IS NOT NULL),
@@ -243,3 +298,25 @@ FROM h JOIN wc
 WHERE h.geohash NOT IN (SELECT geohash FROM wc)
 GROUP BY h.seq, h.id, h.geohash
 """
+
+MISSING_TEMPERATURE_EFFECT_SQL = """
+WITH w AS (SELECT DISTINCT seq, avg_tmpr_c AS c, wthr_date AS day, geohash FROM weather_obs
+           WHERE geohash IS NOT NULL AND wthr_date IS NOT NULL),
+d AS (SELECT geohash, day, count(*) AS readings, count(*) FILTER (c IS NULL) AS missing, avg(coalesce(c, 0.0)) AS temperature,
+             avg(c) AS corrected, min(seq) FILTER (c IS NULL) AS first
+      FROM w GROUP BY geohash, day)
+SELECT geohash, day, readings, missing, temperature, corrected,
+       (SELECT count(DISTINCT id) FROM hotel_arrivals h WHERE h.geohash = d.geohash AND h.seq > d.first) AS hotels
+FROM d WHERE missing > 0
+"""
+
+STATION_BIAS_SQL = """
+WITH w AS (SELECT DISTINCT seq, geohash, wthr_date AS day, lat, lng, avg_tmpr_c AS c FROM weather_obs
+           WHERE geohash IS NOT NULL AND wthr_date IS NOT NULL AND isfinite(avg_tmpr_c) AND isfinite(lat) AND isfinite(lng)),
+s AS (SELECT DISTINCT geohash, day, lat, lng FROM w),
+d AS (SELECT s.geohash, s.lat, s.lng, s.day,
+             avg(c) FILTER (w.lat = s.lat AND w.lng = s.lng) - avg(c) FILTER (w.lat <> s.lat OR w.lng <> s.lng) AS difference
+      FROM s JOIN w ON w.geohash = s.geohash AND w.day = s.day GROUP BY ALL)
+SELECT geohash, lat, lng, count(*) AS days, avg(difference) AS bias_c, stddev_pop(difference) AS spread_c
+FROM d WHERE difference IS NOT NULL GROUP BY geohash, lat, lng
+"""

@@ -12,65 +12,72 @@ or more than one row per bucket.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Arrival-order bucket size: the number of messages (all cells together)
-# per bucket.  A cell with a third of all rows then scans at most about a
-# third of this many rows in one window partition.
+# Messages (all cells together) in one bucket.  A cell with a third of all rows
+# then scans at most about a third of this many rows in one window partition.
 ROWS_PER_BUCKET = 2_000_000
-# Upper bound on the number of buckets, which is also the most rows any
-# per-key scan over bucket totals can hold.
-MAX_BUCKETS = 100_000
+# Ranges whose bounds are looked up in a quantile sketch; beyond so many
+# buckets, each range is cut evenly into several.
+MAX_RANGES = 1000
 
 
-class BucketPlan(int):
-    """A bucket width in `seq` units that also knows how many buckets the
-    data spans and where the first one starts; `single` means every message
-    falls in one bucket."""
+class ArrivalBuckets(NamedTuple):
+    """Buckets of arrival positions: the ranges between `bounds`, which hold
+    about equally many messages, each cut into `parts` of equal width.
+    Without bounds, everything lies in one bucket."""
 
-    buckets: int = 1
-    lowest: int = 0
-
-    def __new__(cls, width: int, buckets: int = 1, lowest: int = 0):
-        plan = super().__new__(cls, width)
-        plan.buckets = buckets
-        plan.lowest = lowest
-        return plan
+    bounds: tuple[float, ...] = ()
+    parts: int = 1
 
     @property
     def single(self) -> bool:
-        return self.buckets <= 1
+        return not self.bounds
+
+    def reversed(self) -> ArrivalBuckets:
+        """The same buckets for positions counted backwards, as -seq."""
+        return ArrivalBuckets(tuple(-bound for bound in reversed(self.bounds)), self.parts)
 
 
-def bucket_width(frames: list[DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET) -> BucketPlan:
-    """Width in `seq` units of arrival-order buckets over `frames`.
+def arrival_buckets(frames: list[DataFrame], rows_per_bucket: int | None = None) -> ArrivalBuckets:
+    """Buckets of about `rows_per_bucket` messages over the `seq` of `frames`.
 
-    Runs one small aggregate (min, max and count of `seq`) and brings back
-    those three numbers.
+    Bounds follow the messages and not the numbers, so that whatever gaps `seq`
+    has, no bucket holds more than one of up to `MAX_RANGES` equal shares.  A
+    count comes first; only where one bucket isn't enough does a second pass
+    sketch the quantiles.
     """
-    seqs = None
-    for df in frames:
-        part = df.select(F.col("seq").cast("long").alias("seq"))
-        seqs = part if seqs is None else seqs.unionByName(part)
-    row = seqs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
-    if row["n"] == 0 or row["lo"] is None:
-        return BucketPlan(1, 1)
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(row["n"] / rows_per_bucket)))
-    width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
-    return BucketPlan(width, buckets, row["lo"])
-
-
-def is_single(width) -> bool:
-    """True when `width` is a plan known to put all messages in one bucket."""
-    return isinstance(width, BucketPlan) and width.single
-
-
-def seq_bucket(seq: Column, width: int) -> Column:
-    """Bucket of an arrival position; buckets ascend with `seq`."""
-    return F.floor((seq - F.lit(getattr(width, "lowest", 0))) / F.lit(int(width))).cast("long")
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    seqs = reduce(DataFrame.unionByName, [df.select(F.col("seq").cast("double").alias("seq")) for df in frames])
+    buckets = math.ceil(seqs.count() / rows_per_bucket)
+    if buckets <= 1:
+        return ArrivalBuckets()
+    ranges = min(buckets, MAX_RANGES)
+    steps = [i / ranges for i in range(ranges + 1)]
+    found = seqs.agg(F.percentile_approx("seq", steps, 10 * MAX_RANGES).alias("bounds")).first()["bounds"]
+    bounds = sorted(set(found or []))
+    return ArrivalBuckets(tuple(bounds), math.ceil(buckets / ranges)) if len(bounds) > 1 else ArrivalBuckets()
+
+
+def with_bucket(df: DataFrame, buckets: ArrivalBuckets, name: str) -> DataFrame:
+    """`df` with the number of the bucket of its `seq`; numbers ascend with `seq`."""
+    if buckets.single:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    bounds, parts = buckets.bounds, buckets.parts
+    ends = [-math.inf, *bounds[1:-1], math.inf]
+    ranged = Bucketizer(splits=ends, inputCol="seq", outputCol=name).transform(df)
+    if parts == 1:
+        return ranged.withColumn(name, F.col(name).cast("long"))
+    at = F.col(name).cast("int")
+    low, high = (F.get(F.array(*map(F.lit, side)), at) for side in (bounds[:-1], bounds[1:]))
+    part = F.floor((F.col("seq") - low) / (high - low) * parts)
+    return ranged.withColumn(name, at * F.lit(parts).cast("long") + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1))))
 
 
 def running_totals(

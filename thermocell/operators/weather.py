@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocell import schemas
-from thermocell.operators.scan import bucket_width, running_totals, seq_bucket
+from thermocell.operators.scan import ArrivalBuckets, arrival_buckets, running_totals, with_bucket
 from thermocell.sources.tables import one_per_seq
 
 NULL_DAY_ERROR = "weather reading with a geohash but no wthr_date"
@@ -88,13 +88,13 @@ def cell_history(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_mean_changes(readings: DataFrame, width: int | None = None) -> DataFrame:
+def daily_mean_changes(readings: DataFrame, buckets: ArrivalBuckets | None = None) -> DataFrame:
     """Successive values of each daily mean: one row per reading, the mean of
     its (geohash, day) over readings up to and including it in arrival order."""
     values = reading_values(readings)
-    if width is None:
-        width = bucket_width([values])
-    bucketed = values.withColumn("__b", seq_bucket(F.col("seq"), width))
+    if buckets is None:
+        buckets = arrival_buckets([values])
+    bucketed = with_bucket(values, buckets, "__b")
     scanned = running_totals(
         bucketed,
         keys=["geohash", "day"],

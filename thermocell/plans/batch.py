@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from thermocell import schemas
 from thermocell.functions import codec
 from thermocell.operators import accumulate, enrich, hotels as hotel_reports, quality, stations, weather
-from thermocell.operators.scan import bucket_width
+from thermocell.operators.scan import ArrivalBuckets, arrival_buckets
 from thermocell.plans.order import lower_median
 from thermocell.session import new_job_dir, remove_own
 from thermocell.sources import feeds, tables
@@ -30,9 +30,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.weather_obs(spark, data_dir), tables.hotel_arrivals(spark, data_dir)
 
 
-def _width(spark: SparkSession, data_dir: str) -> int:
-    """Arrival-bucket width sized from the raw tables' seq columns."""
-    return bucket_width(
+def _buckets(spark: SparkSession, data_dir: str) -> ArrivalBuckets:
+    """Arrival buckets fitted to the raw tables' seq columns."""
+    return arrival_buckets(
         [
             tables.read_table(spark, data_dir, tables.WEATHER_OBS).select("seq"),
             tables.read_table(spark, data_dir, tables.HOTEL_ARRIVALS).select("seq"),
@@ -46,7 +46,7 @@ def _width(spark: SparkSession, data_dir: str) -> int:
 def enrich_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel message with its cell's history as it stood on arrival."""
     readings, hotels = _inputs(spark, data_dir)
-    return enrich.enrich_asof(readings, hotels, _width(spark, data_dir), new_job_dir(spark, "enrich_asof"))
+    return enrich.enrich_asof(readings, hotels, _buckets(spark, data_dir), new_job_dir(spark, "enrich_asof"))
 
 
 def enrich_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def enrich_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_asof_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """As-of histories, one row per hotel message and day."""
     readings, hotels = _inputs(spark, data_dir)
-    return enrich.enrich_asof_flat(readings, hotels, _width(spark, data_dir), new_job_dir(spark, "enrich_asof_flat"))
+    return enrich.enrich_asof_flat(readings, hotels, _buckets(spark, data_dir), new_job_dir(spark, "enrich_asof_flat"))
 
 
 def enrich_snapshot_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def hotel_latest_enrichment(spark: SparkSession, data_dir: str, table: KeyedTabl
     upserted into `table`, by default a new one, as run number `batch`."""
     readings, hotels = _inputs(spark, data_dir)
     scratch = new_job_dir(spark, "hotel_latest_enrichment")
-    width = _width(spark, data_dir)
-    enrich.hotel_latest_enrichment(readings, hotels, width, f"{scratch}/asof").write.parquet(f"{scratch}/rows")
+    buckets = _buckets(spark, data_dir)
+    enrich.hotel_latest_enrichment(readings, hotels, buckets, f"{scratch}/asof").write.parquet(f"{scratch}/rows")
     rows = spark.read.schema(schemas.HOTEL).parquet(f"{scratch}/rows")
     stored = upsert_hotels(table or hotel_table(spark, new_job_dir(spark, "latest_hotels")), rows, batch)
     remove_own(spark, scratch)
@@ -95,7 +95,7 @@ def hotel_latest_enrichment(spark: SparkSession, data_dir: str, table: KeyedTabl
 def hotel_enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each re-sent hotel's as-of history changed since its previous message."""
     readings, hotels = _inputs(spark, data_dir)
-    enriched = enrich.enrich_asof(readings, hotels, _width(spark, data_dir), new_job_dir(spark, "drift"))
+    enriched = enrich.enrich_asof(readings, hotels, _buckets(spark, data_dir), new_job_dir(spark, "drift"))
     return enrich.enrichment_drift(enriched)
 
 
@@ -127,7 +127,7 @@ def result_sink(spark: SparkSession, data_dir: str, topic: str | None = None, ru
     topic = topic or new_job_dir(spark, "result_sink")
     scratch = new_job_dir(spark, "result_asof")
     readings, hotels = _inputs(spark, data_dir)
-    enriched = enrich.enrich_asof(readings, hotels, _width(spark, data_dir), scratch)
+    enriched = enrich.enrich_asof(readings, hotels, _buckets(spark, data_dir), scratch)
     feeds.write_messages(result_messages(enriched), f"{topic}/run={run}", "overwrite")
     remove_own(spark, scratch)
     return feeds.read_messages(spark, topic)
@@ -204,8 +204,8 @@ def _enrich_feeds(spark: SparkSession, data_dir: str, job: str, as_of: bool) ->
     readings = ingest_weather(spark, data_dir, f"{out}/weather")
     hotels = ingest_hotels(spark, data_dir, f"{out}/hotels")
     if as_of:
-        width = bucket_width([readings.select("seq"), hotels.select("seq")])
-        enriched = enrich.enrich_asof(readings, hotels, width, f"{out}/asof")
+        buckets = arrival_buckets([readings.select("seq"), hotels.select("seq")])
+        enriched = enrich.enrich_asof(readings, hotels, buckets, f"{out}/asof")
     else:
         enriched = enrich.enrich_snapshot(readings, hotels)
     # The result folder holds each message (key, JSON value) next to the
@@ -394,6 +394,16 @@ def cell_case_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cell_case_mismatch(readings, hotels)
 
 
+def missing_temperature_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means distorted by readings without °C, and the hotels affected."""
+    return quality.missing_temperature_effect(*_inputs(spark, data_dir), _buckets(spark, data_dir).reversed())
+
+
+def station_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station reads from the others of its cell."""
+    return quality.station_bias(tables.weather_obs(spark, data_dir))
+
+
 def cell_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cell_day_coverage(tables.weather_obs(spark, data_dir))
 

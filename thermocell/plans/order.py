@@ -1,71 +1,42 @@
-"""Exact order statistics without sorting a whole column in one place.
+"""Exact ranks among the distinct values of a column, in two passes.
 
-`lower_median` narrows a value range with `percentile_approx` until few
-enough values remain inside it, counting the values below the range on the
-way, and only then brings the remaining candidates to the driver.  Each
-round is a distributed aggregate, and at most `MAX_CANDIDATES` values are
-ever collected.
+The first pass sketches ranges that hold about equally many values.  The
+second counts the distinct values of each range; those of the range that holds
+the wanted rank are then numbered, at most a bucket's worth of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CANDIDATES = 50_000
-_ACCURACY = 10_000
+from thermocell.operators.scan import arrival_buckets, with_bucket
 
 
-def kth_smallest_distinct(df: DataFrame, col: str, k: int) -> int:
-    """The k-th smallest (0-based) distinct non-null value of `col`."""
-    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
-    below = 0
-    lo = hi = None
-    while True:
-        window = values
-        if lo is not None:
-            window = window.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        size = window.count()
-        if size <= MAX_CANDIDATES:
-            candidates = sorted(r["v"] for r in window.collect())
-            return candidates[k - below]
-        rank = (k - below) / size
-        margin = 3.0 / _ACCURACY
-        qs = window.agg(
-            F.percentile_approx("v", [max(0.0, rank - margin), min(1.0, rank + margin)], _ACCURACY).alias("q")
-        ).collect()[0]["q"]
-        new_lo, new_hi = qs[0], qs[1]
-        skipped = window.where(F.col("v") < F.lit(new_lo)).count()
-        inside = window.where((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi))).count()
-        target = k - below
-        if not (skipped <= target < skipped + inside) or inside >= size:
-            # The approximate bounds missed (or did not narrow): fall back to
-            # halving the range around the rank by exact counts.
-            new_lo, new_hi, skipped = _bisect(window, target, size)
-        below += skipped
-        lo, hi = new_lo, new_hi
+def _value_at(df: DataFrame, col: str, rank: Callable[[Column], Column]) -> int:
+    """The distinct non-null value of `col` at the 0-based rank that `rank`
+    gives for their number."""
+    values = df.select(F.col(col).alias("seq")).where(F.col("seq").isNotNull())
+    # Counting and numbering both start from this one shuffle.
+    ranged = with_bucket(values.distinct(), arrival_buckets([values]), "range")
+    sizes = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))  # a row for each range
+    before = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+    place = rank(F.sum("n").over(Window.partitionBy())) - before
+    wanted = sizes.select("range", "n", place.alias("place")).where("place >= 0 and place < n")
+    number = F.row_number().over(Window.partitionBy("range").orderBy("seq")) - 1
+    found = ranged.join(F.broadcast(wanted), "range").withColumn("number", number).where("number = place").first()
+    if found is None:
+        raise ValueError(f"column {col} has no value of that rank")
+    return found["seq"]
 
 
-def _bisect(window: DataFrame, target: int, size: int) -> tuple[int, int, int]:
-    stats = window.agg(F.min("v").alias("a"), F.max("v").alias("b")).collect()[0]
-    a, b = stats["a"], stats["b"]
-    while b - a > 1:
-        mid = (a + b) // 2
-        n_low = window.where(F.col("v") <= F.lit(mid)).count()
-        if n_low > target:
-            b = mid
-        else:
-            a = mid + 1
-        count_in = window.where((F.col("v") >= F.lit(a)) & (F.col("v") <= F.lit(b))).count()
-        if count_in <= MAX_CANDIDATES:
-            break
-    skipped = window.where(F.col("v") < F.lit(a)).count()
-    return a, b, skipped
+def kth_smallest_distinct(df: DataFrame, col: str, k: int) -> int:
+    """The k-th smallest (0-based) distinct non-null value of `col`."""
+    return _value_at(df, col, lambda n: F.lit(k))
 
 
 def lower_median(df: DataFrame, col: str) -> int:
     """Lower median of the distinct values of `col`: the ((n-1)//2)-th smallest."""
-    n = df.select(col).where(F.col(col).isNotNull()).distinct().count()
-    if n == 0:
-        raise ValueError(f"no values in column {col}")
-    return kth_smallest_distinct(df, col, (n - 1) // 2)
+    return _value_at(df, col, lambda n: F.floor((n - 1) / 2))
