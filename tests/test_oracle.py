@@ -25,6 +25,7 @@ CASES = {
     "daily_accumulator_upsert": (batch.daily_accumulator_upsert, weather.DAILY_MEAN_SQL),
     "enrich_asof": (batch.enrich_asof, enrich.ENRICH_ASOF_SQL),
     "enrich_snapshot": (batch.enrich_snapshot, enrich.ENRICH_SNAPSHOT_SQL),
+    "enrich_stored_hotels": (batch.enrich_stored_hotels, enrich.ENRICH_SNAPSHOT_SQL),
     "enrich_asof_flat": (batch.enrich_asof_flat, enrich.ENRICH_ASOF_FLAT_SQL),
     "enrich_snapshot_flat": (batch.enrich_snapshot_flat, enrich.ENRICH_SNAPSHOT_FLAT_SQL),
     "hotel_latest_enrichment": (batch.hotel_latest_enrichment, enrich.HOTEL_LATEST_ENRICHMENT_SQL),

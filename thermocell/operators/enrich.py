@@ -58,6 +58,13 @@ def enrich_snapshot(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     return _hotel_output(joined, F.col("temperature_records"))
 
 
+def enrich_stored(hotels: DataFrame, histories: DataFrame) -> DataFrame:
+    """`enrich_snapshot` for hotels and histories that lie stored by cell (see
+    `sources.by_cell`): buckets are joined in place."""
+    joined = hotels.join(histories, on=["geohash", "part"], how="left")
+    return _hotel_output(joined, histories["temperature_records"])
+
+
 def enrich_asof(
     readings: DataFrame, hotels: DataFrame, buckets: ArrivalBuckets | None = None, scratch: str | None = None
 ) -> DataFrame:

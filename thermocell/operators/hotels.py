@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocell import schemas
+from thermocell.operators.climate import date_means
 from thermocell.operators.enrich import PAYLOAD, latest_message_per_id
 from thermocell.operators.weather import reading_values, sort_history, temperature_record
 from thermocell.sources.tables import one_per_seq
@@ -41,14 +42,7 @@ def hotel_month_climate(daily: DataFrame, hotels: DataFrame) -> DataFrame:
     Days that are no calendar date are left out, and two spellings of a date
     are one date.
     """
-    date = F.when(F.col("day").rlike(r"^\d{4}-\d{1,2}-\d{1,2}\z"), F.expr("try_cast(day AS date)"))
-    dates = (
-        daily.select("geohash", date.alias("date"), "readings", "temperature_sum")
-        .where(F.col("date").isNotNull())
-        .groupBy("geohash", "date")
-        .agg((F.sum("temperature_sum") / F.sum("readings")).alias("temperature"))
-    )
-    months = dates.groupBy("geohash", F.month("date").alias("month")).agg(
+    months = date_means(daily).groupBy("geohash", F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("temperature").alias("mean_c"),
         F.min("temperature").alias("min_c"),

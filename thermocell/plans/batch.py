@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 
 from thermocell import schemas
 from thermocell.functions import codec
-from thermocell.operators import accumulate, enrich, hotels as hotel_reports, quality, stations, weather
+from thermocell.operators import accumulate, climate, enrich, hotels as hotel_reports, quality, stations, weather
 from thermocell.operators.scan import ArrivalBuckets, arrival_buckets
 from thermocell.plans.order import lower_median
 from thermocell.session import new_job_dir, remove_own
-from thermocell.sources import feeds, tables
+from thermocell.sources import by_cell, feeds, tables
 from thermocell.sources.keyed import KeyedTable
 
 
@@ -55,6 +55,18 @@ def enrich_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_snapshot(readings, hotels)
 
 
+def enrich_stored_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `enrich_snapshot`, from hotels and histories stored by cell: with new
+    histories, the stored hotels are enriched again without moving them."""
+    readings, hotels = _inputs(spark, data_dir)
+    out = new_job_dir(spark, "by_cell")
+    run = out.rsplit("/", 1)[1]
+    columns = ["seq", *enrich.PAYLOAD, "geohash"]
+    stored = by_cell.store_hotels(enrich.hotels_by_cell(hotels, columns), f"hotels_{run}", f"{out}/hotels")
+    history = weather.cell_history(weather.daily_mean(readings))
+    return enrich.enrich_stored(stored, by_cell.store_histories(history, stored, f"histories_{run}", f"{out}/histories"))
+
+
 def enrich_asof_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """As-of histories, one row per hotel message and day."""
     readings, hotels = _inputs(spark, data_dir)
@@ -353,6 +365,14 @@ def hotel_month_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotel_reports.hotel_month_climate(weather.daily_mean(readings), hotels)
 
 
+def cell_temperature_forecast(
+    spark: SparkSession, data_dir: str, last: str = "2017-10-03", days: int = 28
+) -> DataFrame:
+    """Temperatures to expect in each cell on the `days` days after `last`."""
+    readings = tables.weather_obs(spark, data_dir).where("wthr_date is not null")
+    return climate.temperature_forecast(climate.date_means(weather.daily_mean(readings)), last, days)
+
+
 def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of published histories that later readings changed, also written
     as result messages keyed by cell."""
