@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -78,8 +79,9 @@ def test_packing_holds_every_id_once(spark, tmp_path):
         assert end <= packing.SEQUENCE
 
 
+@pytest.mark.parametrize("together", [None, 2, 3])
 @pytest.mark.parametrize("distance", [2, 4])
-def test_simhash_links_reach_what_brute_force_reaches(spark, distance):
+def test_simhash_links_reach_what_brute_force_reaches(spark, distance, together):
     rng = random.Random(distance)
     prints = {0}
     for _ in range(30):
@@ -89,7 +91,7 @@ def test_simhash_links_reach_what_brute_force_reaches(spark, distance):
             near ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, distance + 1)))
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     frame = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
-    nodes = simhash.connected_components(simhash.fingerprint_links(frame, distance)).collect()
+    nodes = simhash.connected_components(simhash.fingerprint_links(frame, distance, together)).collect()
     low = {p: p for p in signed}
     changed = True
     while changed:
@@ -102,6 +104,23 @@ def test_simhash_links_reach_what_brute_force_reaches(spark, distance):
     assert {p: p if c is None else c for p, c in got.items()} == low
 
 
+@pytest.mark.parametrize("together", [1, 2, 3])
+def test_any_few_bits_leave_a_piece_with_one_at_most(together):
+    for distance in (2, 3, 4, 5):
+        parts = simhash.pieces(distance, together)
+        count = max(len({seg for p in parts for seg in p.segments}), 1)
+        order = sorted({seg for p in parts for seg in p.segments})
+        for spread in itertools.combinations_with_replacement(range(count), distance):
+            assert any(sum(order[i] in p.segments for i in spread) <= 1 for p in parts)
+
+
+def test_chance_meetings_stay_few_at_any_size():
+    assert simhash.segments_together(250_000, 4) == 1
+    for prints in (10**6, 10**8, 10**9):
+        parts = simhash.pieces(4, simhash.segments_together(prints, 4))
+        assert sum(p.width * prints / 2 ** (p.width - 1) for p in parts) < 400
+
+
 def test_near_duplicates_of_odd_texts(spark):
     rows = {r.doc_id: r.component_id for r in simhash.near_duplicates(documents(spark, ODD), 4, 4).collect()}
     assert [rows[i] for i in (0, 1, 2, 3)] == [0] * 4  # no words

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from thermocell.llm.components import connected_components
 
 SEED = 42
 BITS = 64
+PRINTS_PER_TASK = 20_000
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -47,49 +49,90 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _segments(distance: int) -> list[tuple[int, int]]:
-    """(offset, width) of the segments: so many that two fingerprints within
-    `distance` bits have one in which they differ by at most one bit."""
-    parts = distance // 2 + 1
+class Piece(NamedTuple):
+    """Segments of a fingerprint that are looked up together."""
+
+    segments: list[tuple[int, int]]  # (offset, width)
+    width: int
+    first: int  # number of the piece's first bit among those of all pieces
+
+
+def pieces(distance: int, together: int) -> list[Piece]:
+    """Pieces of `together` segments each, such that two fingerprints within
+    `distance` bits differ by at most one bit in one of the pieces.
+
+    A single segment is enough if there are more than half as many as bits may
+    differ.  Of more segments than that, several hold at most one such bit
+    together, which makes for longer pieces that fewer fingerprints share.
+    """
+    parts = distance // 2 + 1 if together == 1 else distance + together - 1
     cuts = [BITS * i // parts for i in range(parts + 1)]
-    return [(start, end - start) for start, end in zip(cuts, cuts[1:], strict=False)]
+    segments = [(start, end - start) for start, end in zip(cuts, cuts[1:], strict=False)]
+    found, first = [], 0
+    for chosen in combinations(segments, together):
+        width = sum(w for _, w in chosen)
+        found.append(Piece(list(chosen), width, first))
+        first += width
+    return found
+
 
+def segments_together(prints: int, distance: int) -> int:
+    """How many segments to look up together for so many fingerprints: with
+    few, their variants are the cost, with many, those that meet by chance."""
 
-def _part(bits: Column, offset: int, width: int) -> Column:
-    return F.shiftrightunsigned(bits, offset).bitwiseAND(F.lit((1 << width) - 1))
+    def cost(together: int) -> float:
+        return sum(p.width * (1 + prints / 2 ** (p.width - 1)) for p in pieces(distance, together))
 
+    return min((1, 2, 3), key=cost)
 
-def _variants(bits: Column, distance: int) -> Column:
-    """Every segment with each of its bits left out in turn, as array<long>.
-    The high bits of a variant say which segment and which bit it is."""
-    variants = []
-    for offset, width in _segments(distance):
-        for i in range(width):
-            kept = _part(bits, offset, width).bitwiseAND(F.lit(~(1 << i)))
-            variants.append(kept.bitwiseOR(F.lit((offset + i) << 48)))
-    return F.array(*variants)
+
+def _bits_of(piece: Piece, bits: Column) -> Column:
+    """The piece's bits, put side by side."""
+    found, at = F.lit(0).cast("long"), 0
+    for offset, width in piece.segments:
+        part = F.shiftrightunsigned(bits, offset).bitwiseAND(F.lit((1 << width) - 1))
+        found, at = found.bitwiseOR(F.shiftleft(part, at)), at + width
+    return found
+
+
+def _variants(prints: DataFrame, parts: list[Piece]) -> DataFrame:
+    """(fingerprint, variant): every piece with each of its bits left out in
+    turn.  The high bits of a variant say which piece and which bit it is."""
+    each = F.array(
+        *(F.struct(_bits_of(p, F.col("fingerprint")).alias("bits"), F.lit(p.width).alias("width"), F.lit(p.first).alias("first")) for p in parts)
+    )
+    left_out = prints.select("fingerprint", F.inline(each)).select("*", F.explode(F.expr("sequence(0, width - 1)")).alias("bit"))
+    return left_out.select(
+        "fingerprint", F.expr("(bits & ~shiftleft(1L, bit)) | shiftleft(CAST(first + bit AS BIGINT), 48)").alias("variant")
+    )
 
 
-def _first_shared(differing: Column, distance: int) -> Column:
-    """Number (offset + bit) of the first variant that two fingerprints share."""
+def _first_shared(differing: Column, parts: list[Piece]) -> Column:
+    """Number (piece and bit) of the first variant that two fingerprints share."""
     first = F.lit(None).cast("long")
-    for offset, width in reversed(_segments(distance)):
-        part = _part(differing, offset, width)
+    for piece in reversed(parts):
+        part = _bits_of(piece, differing)
         bit = F.when(part == 0, F.lit(0)).otherwise(F.bit_count(part - 1))
-        first = F.when(F.bit_count(part) <= 1, bit + offset).otherwise(first)
+        first = F.when(F.bit_count(part) <= 1, bit + piece.first).otherwise(first)
     return first
 
 
-def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
+def fingerprint_links(prints: DataFrame, distance: int, together: int | None = None) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints within `distance`
     bits of each other (2 to 15), directly or by way of others.
 
     Fingerprints meet in a group if they share a variant.  Those close to the
     group's smallest fingerprint are tied to it alone; only the others are
     compared with the rest of the group.  A dense cluster thus costs links in
-    proportion to its members, not to its pairs.
+    proportion to its members, not to its pairs.  The more fingerprints there
+    are, the longer the variants (`together`), so that chance meetings stay few
+    for each of them.  Pass a stored table: it is counted first.
     """
-    variants = prints.select("fingerprint", F.explode(_variants(F.col("fingerprint"), distance)).alias("variant"))
+    number = prints.count()
+    parts = pieces(distance, together or segments_together(number, distance))
+    # A fingerprint takes little room but has many variants, so tasks get few.
+    most = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = _variants(prints.repartition(min(most, number // PRINTS_PER_TASK + 1)), parts)
     group = Window.partitionBy("variant")
     met = variants.select(
         "*", F.count("*").over(group).alias("members"), F.min("fingerprint").over(group).alias("pivot")
@@ -105,7 +148,7 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
         (left["variant"] == right["variant"])
         & (F.col("near") | (F.col("a") < F.col("b")))
         & (F.bit_count(differing) <= distance)
-        & (_first_shared(differing, distance) == F.shiftrightunsigned(left["variant"], 48)),
+        & (_first_shared(differing, parts) == F.shiftrightunsigned(left["variant"], 48)),
     ).select("a", "b")
     return tied.distinct().union(found)
 
@@ -120,7 +163,7 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     repeated doc_id comes out; other columns are ignored.
     """
     prints = tables.stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
+    distinct = tables.stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "distinct_fingerprints")
     nodes = connected_components(fingerprint_links(distinct.select("fingerprint"), distance))
     grouped = distinct.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("component")
