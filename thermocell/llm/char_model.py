@@ -1,78 +1,88 @@
-"""An interpolated, modified Kneser-Ney model of character 4-grams.
+"""An interpolated, modified Kneser-Ney model of character 4-grams in any script.
 
-Characters fall into a fixed alphabet, so that counts and probabilities are
-dense arrays of bounded size (`SYMBOLS` ** 4 numbers) however much text is
-counted.
+Four UTF-16 units fill a 64-bit number exactly, so counts and probabilities
+are Spark tables keyed by that number, and grow with the text they describe.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from thermocell.llm import tables
 
 ORDER = 4
-# Letters and marks with a symbol of their own; capitals share that of their small letter.
-LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäçèéêëíîïñóôöùúûü"
-OTHER_LETTER, DIGIT, STOP, MARK = range(len(LETTERS) + 1, len(LETTERS) + 5)
-SYMBOLS = MARK + 1  # 0 is white space
+UNIT_BITS = 16
 
 
-def _symbols() -> np.ndarray:
-    """Symbol of each UTF-16 unit."""
-    table = np.zeros(1 << 16, dtype=np.int32)
-    for code in range(1 << 16):
+def _folded_units() -> np.ndarray:
+    """What each UTF-16 unit counts as: small letters, one digit, one white space."""
+    table = np.arange(1 << UNIT_BITS, dtype=np.uint64)
+    for code in range(1 << UNIT_BITS):
         c = chr(code)
         if c.isspace():
-            continue
-        small = c.lower()
-        if len(small) == 1 and small in LETTERS:
-            table[code] = LETTERS.index(small) + 1
-        elif c.isalpha():
-            table[code] = OTHER_LETTER
+            table[code] = ord(" ")
         elif c.isdigit():
-            table[code] = DIGIT
-        else:
-            table[code] = STOP if c in ".," else MARK
+            table[code] = ord("0")
+        elif len(c.lower()) == 1:
+            table[code] = ord(c.lower())
     return table
 
 
-SYMBOL_OF = _symbols()
+FOLDED = _folded_units()
 
 
 def grams(text: str) -> np.ndarray:
-    """Codes of a text's 4-grams, one for each character; three spaces go ahead."""
-    units = np.frombuffer(text.encode("utf-16-le", "surrogatepass"), dtype="<u2")
-    symbols = np.concatenate([np.zeros(ORDER - 1, dtype=np.int32), SYMBOL_OF[units]])
-    codes = symbols[: len(units)]
+    """A text's 4-grams as numbers, one for each UTF-16 unit; three spaces go ahead."""
+    units = np.frombuffer((" " * (ORDER - 1) + text).encode("utf-16-le", "surrogatepass"), dtype="<u2")
+    units = FOLDED[units]
+    count = len(units) - ORDER + 1
+    codes = units[:count]
     for i in range(1, ORDER):
-        codes = codes * SYMBOLS + symbols[i : i + len(units)]
-    return codes
+        codes = codes << np.uint64(UNIT_BITS) | units[i : i + count]
+    return codes.view(np.int64)
 
 
-def add_gram_counts(total: np.ndarray, texts: list[str]) -> None:
-    """Add the 4-grams of `texts` to `total`, one for each code."""
-    codes, counts = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
-    total[codes] += counts
+def _last_units(size: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << UNIT_BITS * size) - 1)
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What to take off counts of 0, 1, 2 and more than 2."""
-    once, twice, thrice, four = (max(int((counts == n).sum()), 1) for n in (1, 2, 3, 4))
+def _discount(counts: DataFrame) -> Column:
+    """What to take off counts of 0, 1, 2 and more than 2, fitted to how many counts are 1 to 4."""
+    row = counts.agg(*(F.count_if(F.col("n") == n) for n in (1, 2, 3, 4))).first()
+    once, twice, thrice, four = (max(n, 1) for n in row)
     share = once / (once + 2 * twice)
-    raw = [1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice]
-    return np.array([0.0] + [min(max(d, 0.1), n) for n, d in enumerate(raw, 1)])
+    raw = (1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice)
+    one, two, more = (min(max(d, 0.1), n) for n, d in enumerate(raw, 1))
+    n = F.col("n")
+    return F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
+
 
+def log_probabilities(counts: DataFrame) -> DataFrame:
+    """(gram, log_p): log P(last unit | the three before) of every gram in `counts`.
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """log P(last character | the three before) of every 4-gram."""
+    `counts` (gram, n) says how often the trusted text has each gram, and lists
+    those to be judged that it lacks with n = 0.  Shorter grams count in how
+    many contexts they occur.  Each order's counts are joined with the
+    probabilities of the order below; no group has more rows than there are
+    UTF-16 units.
+    """
     orders = [counts]
-    while len(orders) < ORDER:  # lower orders count in how many contexts a gram occurs
-        orders.append((orders[-1].reshape(SYMBOLS, -1) > 0).sum(axis=0))
-    lower = np.full(SYMBOLS, 1 / SYMBOLS)
-    for seen in reversed(orders):
-        seen = seen.reshape(-1, SYMBOLS)
-        off = _discounts(seen)[np.minimum(seen, 3)]
-        total = seen.sum(axis=1, keepdims=True)
-        lower = np.tile(lower, len(seen) // max(len(lower) // SYMBOLS, 1)).reshape(seen.shape)
-        spare = np.where(total > 0, off.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
-        lower = ((seen - off) / np.maximum(total, 1) + spare * lower).ravel()
-    return np.log(lower).astype(np.float32)
+    for size in range(ORDER - 1, 0, -1):
+        shorter = orders[-1].groupBy(_last_units(size).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        orders.append(tables.stored(shorter, "gram_counts"))
+    lower = orders[-1].select("gram", F.lit(1 / max(orders[-1].count(), 1)).alias("lower"))
+    for size, seen in enumerate(reversed(orders), 1):
+        context = Window.partitionBy(F.shiftrightunsigned("gram", UNIT_BITS))
+        off = _discount(seen)
+        total = F.sum("n").over(context)
+        shares = seen.select(
+            "gram",
+            _last_units(max(size - 1, 1)).alias("shorter"),
+            F.when(total > 0, (F.col("n") - off) / total).otherwise(0.0).alias("own"),
+            F.when(total > 0, F.sum(off).over(context) / total).otherwise(1.0).alias("spare"),
+        )
+        joined = shares.join(lower.withColumnRenamed("gram", "shorter"), "shorter")
+        lower = joined.select("gram", (F.col("own") + F.col("spare") * F.col("lower")).alias("lower"))
+    return lower.select("gram", F.log("lower").alias("log_p"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import operator
 import re
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocell.llm import tables
-from thermocell.llm.char_model import ORDER, SYMBOLS, add_gram_counts, grams, log_probabilities
+from thermocell.llm.char_model import grams, log_probabilities
 
 # Share of a language's trusted documents below its threshold, and how many
 # times that perplexity a document may have.
@@ -22,7 +23,10 @@ TOLERANCE = 1.5
 # A document's loss is averaged with so many characters of its language's
 # median loss: a few characters alone prove nothing.
 PRIOR_CHARS = 50
-COUNTED_TOGETHER = 2_000_000
+COUNTED_TOGETHER = 4_000_000
+# Grams whose probabilities a task holds at a time (16 bytes each).
+MOST_GRAMS = 8_000_000
+LOSS_KEYS = "doc_id long, lang string, text_hash long, chars long"
 WORD = re.compile(r"\w+")
 # Share of words equal to the one before them from which a text is rejected, out
 # of its words and so many more: a short text may say a word twice.
@@ -64,34 +68,37 @@ def toxic_words(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
     return frozenset(row.word for row in typical.select("word").collect())
 
 
-def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Log probabilities of all character 4-grams, from every trusted text.
+def gram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(gram, n) of all 4-grams in `docs`: how often the trusted texts have each.
 
-    Each task counts its share of the texts in one array; the sums per 4-gram
-    (at most SYMBOLS ** 4, whatever the corpus) come to the driver, which
-    discounts and interpolates them.
+    Each task counts some texts at a time, so that only distinct grams are shuffled.
     """
 
     def count(batches):
-        total, waiting, chars = np.zeros(SYMBOLS**ORDER, dtype=np.int64), [], 0
+        waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        units = 0
+
+        def rows():
+            for known, parts in waiting.items():
+                if parts:
+                    found, times = np.unique(np.concatenate(parts), return_counts=True)
+                    parts.clear()
+                    columns = [pa.array(found), pa.array(times if known else np.zeros_like(times))]
+                    yield pa.RecordBatch.from_arrays(columns, ["gram", "n"])
+
         for batch in batches:
-            for value in batch.column("text"):
-                text = value.as_py()
-                waiting.append(text)
-                chars += len(text)
-                if chars > COUNTED_TOGETHER:
-                    add_gram_counts(total, waiting)
-                    waiting, chars = [], 0
-        if waiting:
-            add_gram_counts(total, waiting)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    texts = docs.where("text <> ''").join(tables.broadcast_if_small(trusted), "doc_id", "left_semi").select("text")
-    sums = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
-    counts[sums["gram"].to_numpy()] = sums["n"].to_numpy()
-    return log_probabilities(counts)
+            for text, known in zip(batch.column("text"), batch.column("known"), strict=True):
+                waiting[known.as_py()].append(grams(text.as_py()))
+                units += len(waiting[known.as_py()][-1])
+                if units > COUNTED_TOGETHER:
+                    yield from rows()
+                    units = 0
+        yield from rows()
+
+    known = tables.broadcast_if_small(trusted).withColumn("known", F.lit(True))
+    texts = docs.where("text <> ''").select(F.col("doc_id").cast("long"), "text").join(known, "doc_id", "left")
+    rows = texts.select("text", F.coalesce("known", F.lit(False)).alias("known")).mapInArrow(count, "gram long, n long")
+    return tables.stored(rows.groupBy("gram").agg(F.sum("n").alias("n")), "gram_counts")
 
 
 def repeated_share(words: list[str]) -> float:
@@ -99,32 +106,65 @@ def repeated_share(words: list[str]) -> float:
     return sum(map(operator.eq, words, words[1:])) / (len(words) + PRIOR_WORDS)
 
 
-def losses(docs: DataFrame, log_probability: np.ndarray, unwanted: frozenset[str]) -> DataFrame:
+def losses(docs: DataFrame, log_p: DataFrame, unwanted: frozenset[str], most: int = MOST_GRAMS) -> DataFrame:
     """(doc_id, lang, chars, loss, repeated, toxic): mean negative log
     probability of a character, null for a null or empty text, the share of
-    repeated words, and whether one of the `unwanted` words occurs."""
-    model = docs.sparkSession.sparkContext.broadcast((log_probability, unwanted))
+    repeated words, and whether one of the `unwanted` words occurs.
 
+    `log_p` (gram, log_p) holds every gram of `docs`.  It is joined in shards
+    of about `most` grams, each sent to all tasks: texts are never shuffled,
+    and a text's loss is the sum of what the shards say.
+    """
+    context = docs.sparkSession.sparkContext
+    columns = docs.select(
+        F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.xxhash64("text").alias("text_hash"), "text"
+    )
+    shards = log_p.count() // most + 1
+    parts = []
+    for shard in range(shards):
+        rows = log_p.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).sort("gram").toArrow()
+        # Words are looked at once, along with the first shard.
+        model = context.broadcast((rows["gram"].to_numpy(), rows["log_p"].to_numpy(), unwanted, shard == 0))
+        parts.append(columns.mapInArrow(_scorer(model), f"{LOSS_KEYS}, loss double, repeated double, toxic boolean"))
+    together = reduce(DataFrame.union, parts).groupBy("doc_id", "lang", "text_hash", "chars")
+    # Rows that are equal in all of these are summed as one and told apart again.
+    copies = (F.count("*") / shards).cast("int")
+    sums = together.agg(
+        copies.alias("copies"),
+        (F.sum("loss") / copies).alias("loss"),
+        F.max("repeated").alias("repeated"),
+        F.max("toxic").alias("toxic"),
+    )
+    each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return each.select("doc_id", "lang", "chars", "loss", "repeated", "toxic")
+
+
+def _scorer(model):
     def score(batches):
-        table, toxic = model.value
+        known, log_p, toxic, with_words = model.value
         for batch in batches:
             found = []
             for value in batch.column("text"):  # one text's words at a time
                 text = value.as_py() or ""
-                words = WORD.findall(text.lower())
-                loss = -float(table[grams(text)].mean(dtype=np.float64)) if text else None
+                words = WORD.findall(text.lower()) if with_words else []
+                loss = -_sum_of_known(grams(text), known, log_p) / len(text) if text else None
                 found.append((len(text), loss, repeated_share(words), not toxic.isdisjoint(words)))
             columns = list(zip(*found, strict=True)) or [()] * 4
             kinds = (pa.int64(), pa.float64(), pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), *map(pa.array, columns, kinds)],
-                ["doc_id", "lang", "chars", "loss", "repeated", "toxic"],
+                [*map(batch.column, ("doc_id", "lang", "text_hash")), *map(pa.array, columns, kinds)],
+                ["doc_id", "lang", "text_hash", "chars", "loss", "repeated", "toxic"],
             )
 
-    columns = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-    return columns.mapInArrow(
-        score, "doc_id long, lang string, chars long, loss double, repeated double, toxic boolean"
-    )
+    return score
+
+
+def _sum_of_known(wanted: np.ndarray, known: np.ndarray, values: np.ndarray) -> float:
+    """Sum of the values of all `wanted` that the sorted `known` holds."""
+    if not len(known):
+        return 0.0
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return float(values[at] @ (known[at] == wanted))
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -141,7 +181,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     of a repeated doc_id is judged; other columns are ignored.
     """
     trusted = trusted_ids(labels)
-    scored = tables.stored(losses(docs, train(docs, trusted), toxic_words(docs, labels)), "losses")
+    log_p = tables.stored(log_probabilities(gram_counts(docs, trusted)), "gram_probabilities")
+    scored = tables.stored(losses(docs, log_p, toxic_words(docs, labels)), "losses")
     known = scored.where("loss is not null").join(trusted, "doc_id", "left_semi")
     levels = F.percentile_approx("loss", F.array(F.lit(0.5), F.lit(QUANTILE)), F.lit(10_000)).alias("levels")
     overall = known.agg(levels).first()["levels"] or [0.0, 1e3]
