@@ -6,6 +6,8 @@ are Spark tables keyed by that number, and grow with the text they describe.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,15 +50,18 @@ def _last_units(size: int) -> Column:
     return F.col("gram").bitwiseAND((1 << UNIT_BITS * size) - 1)
 
 
-def _discount(counts: DataFrame) -> Column:
-    """What to take off counts of 0, 1, 2 and more than 2, fitted to how many counts are 1 to 4."""
-    row = counts.agg(*(F.count_if(F.col("n") == n) for n in (1, 2, 3, 4))).first()
-    once, twice, thrice, four = (max(n, 1) for n in row)
-    share = once / (once + 2 * twice)
-    raw = (1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice)
-    one, two, more = (min(max(d, 0.1), n) for n, d in enumerate(raw, 1))
-    n = F.col("n")
-    return F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
+def _discount(orders: dict[int, tuple[int, ...]]) -> Column:
+    """What to take off counts of 0, 1, 2 and more than 2, fitted for each
+    order to how many of its counts are 1 to 4."""
+    n, found = F.col("n"), F.lit(0.0)
+    for size, counts in orders.items():
+        once, twice, thrice, four = (max(c, 1) for c in counts)
+        share = once / (once + 2 * twice)
+        raw = (1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice)
+        one, two, more = (min(max(d, 0.1), most) for most, d in enumerate(raw, 1))
+        own = F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
+        found = F.when(F.col("size") == size, own).otherwise(found)
+    return found
 
 
 def log_probabilities(counts: DataFrame) -> DataFrame:
@@ -64,25 +69,32 @@ def log_probabilities(counts: DataFrame) -> DataFrame:
 
     `counts` (gram, n) says how often the trusted text has each gram, and lists
     those to be judged that it lacks with n = 0.  Shorter grams count in how
-    many contexts they occur.  Each order's counts are joined with the
+    many contexts they occur.  Each order's shares are joined with the
     probabilities of the order below; no group has more rows than there are
     UTF-16 units.
     """
     orders = [counts]
     for size in range(ORDER - 1, 0, -1):
-        shorter = orders[-1].groupBy(_last_units(size).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
-        orders.append(tables.stored(shorter, "gram_counts"))
-    lower = orders[-1].select("gram", F.lit(1 / max(orders[-1].count(), 1)).alias("lower"))
-    for size, seen in enumerate(reversed(orders), 1):
-        context = Window.partitionBy(F.shiftrightunsigned("gram", UNIT_BITS))
-        off = _discount(seen)
-        total = F.sum("n").over(context)
-        shares = seen.select(
-            "gram",
-            _last_units(max(size - 1, 1)).alias("shorter"),
-            F.when(total > 0, (F.col("n") - off) / total).otherwise(0.0).alias("own"),
-            F.when(total > 0, F.sum(off).over(context) / total).otherwise(1.0).alias("spare"),
-        )
-        joined = shares.join(lower.withColumnRenamed("gram", "shorter"), "shorter")
-        lower = joined.select("gram", (F.col("own") + F.col("spare") * F.col("lower")).alias("lower"))
-    return lower.select("gram", F.log("lower").alias("log_p"))
+        shorter = orders[-1].groupBy(_last_units(size).alias("gram"))
+        orders.append(shorter.agg(F.count_if(F.col("n") > 0).alias("n")))
+    sized = [rows.select(F.lit(ORDER - i).alias("size"), "gram", "n") for i, rows in enumerate(orders)]
+    grams_of_all = tables.stored(reduce(DataFrame.union, sized), "gram_orders")
+    numbers = [F.count_if(F.col("n") == n) for n in (1, 2, 3, 4)]
+    found = {row[0]: row[1:] for row in grams_of_all.groupBy("size").agg(*numbers, F.count("*")).collect()}
+    off = _discount({size: row[:4] for size, row in found.items()})
+    context = Window.partitionBy("size", F.shiftrightunsigned("gram", UNIT_BITS))
+    total = F.sum("n").over(context)
+    shares = grams_of_all.select(
+        "size",
+        "gram",
+        F.when(total > 0, (F.col("n") - off) / total).otherwise(0.0).alias("own"),
+        F.when(total > 0, F.sum(off).over(context) / total).otherwise(1.0).alias("spare"),
+    )
+    symbols = found[1][4] if found else 1
+    p = F.col("own") + F.col("spare") / symbols
+    lower = shares.where("size = 1").select(F.col("gram").alias("shorter"), p.alias("lower"))
+    for size in range(2, ORDER + 1):
+        joined = shares.where(F.col("size") == size).withColumn("shorter", _last_units(size - 1)).join(lower, "shorter")
+        p = F.col("own") + F.col("spare") * F.col("lower")
+        lower = joined.select(F.col("gram").alias("shorter"), p.alias("lower"))
+    return lower.select(F.col("shorter").alias("gram"), F.log("lower").alias("log_p"))

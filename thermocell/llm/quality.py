@@ -163,6 +163,7 @@ def _sum_of_known(wanted: np.ndarray, known: np.ndarray, values: np.ndarray) ->
     """Sum of the values of all `wanted` that the sorted `known` holds."""
     if not len(known):
         return 0.0
+    wanted = np.sort(wanted)  # neighbours are then found close together, in half the time
     at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
     return float(values[at] @ (known[at] == wanted))
 
