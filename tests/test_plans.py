@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from helpers import histories, hotels
@@ -38,6 +40,15 @@ def test_no_python_and_no_pairing(spark, small_dir, name):
         assert op not in text, f"{name} plans {op}"
 
 
+@pytest.mark.parametrize("name", ["enrich_asof", "enrich_asof_flat"])
+def test_records_of_single_hotels_are_not_sorted(spark, small_dir, name):
+    """Hotels pick their records from those of their block; no step groups
+    or sorts rows by the hotel's number `j`."""
+    plan = getattr(batch, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouping = [line for line in plan.splitlines() if re.search(r"\b(Aggregate|Window|Sort) \[", line)]
+    assert grouping and not any(re.search(r"\bj#\d+L?\b", line) for line in grouping)
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     text = batch.daily_mean(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "lng" not in text.split("ReadSchema:")[1].split("\n")[0]
