@@ -95,6 +95,23 @@ def test_two_runs_into_one_hotel_table(spark, small_dir, tmp_path):
     assert batch.hotel_latest_enrichment(spark, small_dir, table, 2).count() == first + 1
 
 
+def test_hotel_table_moves_no_row_to_be_read(spark, tmp_path):
+    table = batch.hotel_table(spark, str(tmp_path / "hotels"))
+    # Hotel 1 comes twice in the first run, and hotels without an id are one.
+    rows = hotels(spark, [(1, 1, "a"), (2, 1, "b"), (3, 2, "a"), (4, None, "a"), (5, None, "b")])
+    stored = batch.upsert_hotels(table, rows, 0)
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["seq"] for r in stored.collect()) == [2, 3, 5]
+    again = batch.upsert_hotels(table, hotels(spark, [(6, 2, "c"), (0, 1, "c")]), 1)
+    assert sorted(r["seq"] for r in again.collect()) == [2, 5, 6]
+
+
+def test_first_load_of_single_rows_is_not_moved(spark):
+    merged = accumulate.merge_latest("id")(None, hotels(spark, [(1, 1, "a"), (2, 2, "b")]))
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.count() == 2
+
+
 def test_two_runs_into_one_result_topic(spark, small_dir, tmp_path):
     topic = str(tmp_path / "results")
     first = batch.result_sink(spark, small_dir, topic, 0).count()
