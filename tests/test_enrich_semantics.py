@@ -182,3 +182,10 @@ def test_enrichment_drift_matches_brute_force(spark, small_dir):
         r = got[seq]
         assert (r["prev_seq"], r["days"], r["days_added"], r["days_removed"], r["days_changed"]) == (
             prev, days, added, removed, changed)
+
+
+def test_only_hotels_sent_again_are_compared(spark):
+    """Copies of a message are no second message, nor is one without a cell;
+    hotels without an id count as one."""
+    rows = [(1, 1, "a"), (2, 1, "b"), (3, 2, "a"), (3, 2, "a"), (4, 3, "a"), (5, 3, None), (6, None, "a"), (7, None, "a")]
+    assert sorted(r["seq"] for r in enrich.resent_hotels(hotels(spark, rows)).collect()) == [1, 2, 6, 7]

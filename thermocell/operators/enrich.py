@@ -124,6 +124,13 @@ def hotel_current_snapshot(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     return enrich_snapshot(readings, latest_message_per_id(hotels))
 
 
+def resent_hotels(hotels: DataFrame) -> DataFrame:
+    """The messages of hotels that have sent several with a geohash."""
+    sent = hotels_by_cell(hotels, ["seq", "id", "geohash"]).groupBy(F.col("id").alias("__id"))
+    several = sent.agg(F.count(F.lit(1)).alias("messages")).where("messages > 1")
+    return hotels.join(several, F.col("id").eqNullSafe(F.col("__id")), "left_semi")
+
+
 def enrichment_drift(enriched: DataFrame) -> DataFrame:
     """How a hotel's enrichment changed from its previous message.
 
