@@ -59,6 +59,12 @@ def test_buckets_hold_equally_many_messages_despite_a_gap(spark, monkeypatch, ra
     assert scan.arrival_buckets([df]).single
 
 
+def test_arrival_buckets_when_most_rows_share_a_position(spark):
+    df = spark.createDataFrame([(5,)] * 8 + [(7,), (9,)], "seq long")
+    buckets = scan.arrival_buckets([df], rows_per_bucket=5)
+    assert [tuple(r) for r in scan.with_bucket(df, buckets, "b").groupBy("b").count().collect()] == [(0, 10)]
+
+
 def _daily(table):
     return {(r["geohash"], r["day"]): (r["readings"], r["temperature_sum"]) for r in table.current().collect()}
 

@@ -62,7 +62,9 @@ def arrival_buckets(frames: list[DataFrame], rows_per_bucket: int | None = None)
     steps = [i / ranges for i in range(ranges + 1)]
     found = seqs.agg(F.percentile_approx("seq", steps, 10 * MAX_RANGES).alias("bounds")).first()["bounds"]
     bounds = sorted(set(found or []))
-    return ArrivalBuckets(tuple(bounds), math.ceil(buckets / ranges)) if len(bounds) > 1 else ArrivalBuckets()
+    # Two bounds make one range: nearly all rows share a position, as totals of
+    # earlier messages do, and no more than one share lies elsewhere.
+    return ArrivalBuckets(tuple(bounds), math.ceil(buckets / ranges)) if len(bounds) > 2 else ArrivalBuckets()
 
 
 def with_bucket(df: DataFrame, buckets: ArrivalBuckets, name: str) -> DataFrame:
