@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from test_oracle import norm, rounded_key, same
 from thermocell.operators import enrich
 from thermocell.plans import batch
+from thermocell.sources import feeds
 
 
 def _reject_constant(token):
@@ -127,6 +128,13 @@ def test_exports_read_back_as_the_typed_rows(spark, small_dir):
             ]
 
 
+def test_messages_are_written_compressed(spark, tmp_path):
+    messages = spark.createDataFrame([(1, "u0qd", "{}"), (2, None, None)], "seq long, msg_key string, value string")
+    feeds.write_messages(messages, str(tmp_path / "topic"))
+    assert list((tmp_path / "topic").glob("*.json.gz")) and not list((tmp_path / "topic").glob("*.json"))
+    assert sorted(map(tuple, feeds.read_messages(spark, str(tmp_path / "topic")).collect())) == [(1, "u0qd", "{}"), (2, None, None)]
+
+
 def test_result_messages_encode_the_asof_rows(spark, small_dir):
     msgs = {r["seq"]: r for r in batch.result_sink(spark, small_dir).collect()}
     rows = {r["seq"]: r for r in batch.enrich_asof(spark, small_dir).collect()}
