@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from test_oracle import norm, rounded_key, same
 from thermocell.operators import enrich
 from thermocell.plans import batch
-from thermocell.sources import feeds
+from thermocell.sources import feeds, tables
 
 
 def _reject_constant(token):
@@ -105,6 +105,15 @@ def test_error_summary_counts_bad_messages(spark, small_dir):
     assert sum(n for n, _ in summary.values()) == len(bad)
 
 
+def test_a_filter_does_not_decode_again(spark, small_dir):
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    for name, decode in (("weather_msgs", feeds.decode_weather_feed), ("hotel_msgs", feeds.decode_hotel_feed)):
+        decoded = decode(tables.message_table(spark, small_dir, name))
+        assert 0 < parsers(decoded.where("reason is not null")) <= parsers(decoded)
+
+
 def test_exports_read_back_as_the_typed_rows(spark, small_dir):
     w = {r["seq"]: r for r in batch.weather_export(spark, small_dir).collect()}
     src = duckdb.sql(f"SELECT DISTINCT * FROM '{small_dir}/weather_obs.parquet'").fetchall()
