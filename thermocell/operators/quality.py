@@ -138,12 +138,15 @@ def cell_day_coverage(readings: DataFrame) -> DataFrame:
     day = F.col("wthr_date")
     standard = day.isNotNull() & (F.length(day) == 10) & day.rlike(ISO_DAY)
     as_date = F.when(standard, F.try_to_date(day, "yyyy-MM-dd"))
-    per_cell = msgs.groupBy("geohash").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.countDistinct("wthr_date").alias("days"),
-        F.min(F.when(as_date.isNotNull(), day)).alias("first_day"),
-        F.max(F.when(as_date.isNotNull(), day)).alias("last_day"),
-        F.countDistinct(as_date).alias("__dated"),
+    # Summed up per day first: counting distinct days of all readings would
+    # repeat and sort each reading several times.  A standard day is one date.
+    daily = msgs.groupBy("geohash", "wthr_date").agg(F.count(F.lit(1)).alias("readings"))
+    per_cell = daily.withColumn("__date", as_date).groupBy("geohash").agg(
+        F.sum("readings").alias("readings"),
+        F.count("wthr_date").alias("days"),
+        F.min(F.when(F.col("__date").isNotNull(), day)).alias("first_day"),
+        F.max(F.when(F.col("__date").isNotNull(), day)).alias("last_day"),
+        F.count("__date").alias("__dated"),
     )
     span = F.datediff(F.to_date("last_day"), F.to_date("first_day")) + F.lit(1)
     return per_cell.select(
