@@ -97,3 +97,10 @@ def test_sorted_relations_are_merged_as_they_lie(spark, tmp_path):
         plan = pairs._jdf.queryExecution().executedPlan().toString()
         assert pairs.count() == 950
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_words_know_the_next_one(spark):
+    texts = spark.createDataFrame([(1, "en", "New\t York,  NEW sand"), (2, "en", "\u00c9t\u00e9 A")], "doc long, lang string, text string")
+    got = {(r.doc, r.phrase, r.following) for r in collocations._tokens(texts).collect()}
+    mark = collocations.MARK
+    assert got == {(1, "new", "york"), (1, "york", mark), (1, "new", "sand"), (1, "sand", None), (2, "\u00c9t\u00e9", "a"), (2, "a", None)}

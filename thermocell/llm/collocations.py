@@ -1,10 +1,10 @@
 """Phrases whose words stand together far more often than their parts.
 
-Occurrences of phrases are relations, stored sorted by text and position.
-Joining a relation with itself at the next position gives the phrases that
-are one word longer; these are counted, and only occurrences of frequent ones
-are joined on.  Positions skip a number at a punctuation mark, so that no
-phrase reaches across one.
+Every word is stored with the one after it, as numbers of frequent words.
+Counting these pairs gives the frequent phrases of two words.  For longer
+ones, the occurrences of frequent phrases are sorted by text and position and
+joined with those that start a word later.  Punctuation marks take a position
+of their own, so that no phrase reaches across one.
 """
 
 from __future__ import annotations
@@ -26,33 +26,47 @@ BEST = 2000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MARK = "."
 WORDS_IN_BUCKET = 5_000_000
+# monotonically_increasing_id() puts the partition above so many bits.
+PLACE_BITS = 33
 
 
 def _tokens(texts: DataFrame) -> DataFrame:
-    """(doc, lang, position, phrase) of every word; `texts` has doc, lang and text."""
-    marked = F.regexp_replace(F.translate("text", CAPITALS, SMALL), r"[.,;:!?\x0A-\x0D]", f" {MARK} ")
-    words = texts.select("doc", "lang", F.posexplode(F.split(marked, r"[\x20\x09]+")).alias("position", "phrase"))
-    return words.where(~F.col("phrase").isin("", MARK))
+    """(doc, lang, position, phrase, following) of every word; `texts` has doc,
+    lang and text.  `following` is the next word, MARK or null."""
+    # lower() is faster, but right only where each character has one byte.
+    plain = F.octet_length("text") == F.char_length("text")
+    small = F.when(plain, F.lower("text")).otherwise(F.translate("text", CAPITALS, SMALL))
+    marked = F.regexp_replace(F.replace(small, F.lit("\t"), F.lit(" ")), r"[.,;:!?\x0A-\x0D]", f" {MARK} ")
+    words = texts.select("doc", "lang", F.array_remove(F.split(marked, " "), "").alias("tokens"))
+    words = words.select("*", F.posexplode("tokens").alias("position", "phrase")).where(F.col("phrase") != MARK)
+    return words.select("doc", "lang", "position", "phrase", F.get("tokens", F.col("position") + 1).alias("following"))
 
 
 def _frequent(counted: DataFrame, least: int, job: str) -> DataFrame:
-    """The rows of `counted` with a count `a` of at least `least`, numbered as `id`."""
-    return tables.stored(counted.where(F.col("a") >= least).withColumn("id", F.monotonically_increasing_id()), job)
+    """The rows of `counted` with a count `a` of at least `least`, numbered from 0 as `id`."""
+    rows = tables.stored(counted.where(F.col("a") >= least).withColumn("place", F.monotonically_increasing_id()), job)
+    part = F.shiftright("place", PLACE_BITS).alias("part")
+    sizes = rows.groupBy(part).agg(F.count(F.lit(1)).alias("n"))  # a row for each partition
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    number = F.col("before") + F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)
+    return rows.withColumn("part", part).join(F.broadcast(before), "part").withColumn("id", number.cast("int")).drop("part", "place", "before")
 
 
-def _occurrences(rows: DataFrame, groups: DataFrame, keys: list[str], path: str, buckets: int) -> DataFrame:
-    """Store the occurrences in `rows` that belong to one of the frequent
+def _word_pairs(words: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(doc, position, first, second): the numbers of each word and the next one, if both are `frequent`."""
+    first = tables.broadcast_if_small(frequent.select("lang", "phrase", F.col("id").alias("first")))
+    second = tables.broadcast_if_small(frequent.select("lang", F.col("phrase").alias("following"), F.col("id").alias("second")))
+    pairs = words.where(F.col("following") != MARK).join(first, ["lang", "phrase"]).join(second, ["lang", "following"])
+    return tables.stored(pairs.select("doc", "position", "first", "second"), "word_pairs")
+
+
+def _occurrences(pairs: DataFrame, groups: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Store the occurrences in `pairs` that belong to one of the frequent
     `groups`, as (doc, position, id) sorted by place."""
-    spark = rows.sparkSession
-    name = tables.bucketed_table(
-        spark, path, "doc BIGINT, position INT, id BIGINT", "doc", ["doc", "position"], buckets
-    )
-    side = groups.select(*keys, "id")
-    few = tables.broadcast_if_small(side)
-    found = rows.join(few, keys)
-    if few is side:  # shuffled by group: back to the order of the texts
-        found = found.repartition(buckets, "doc")
-    found.select("doc", F.col("position").cast("int"), "id").write.insertInto(name)
+    spark = pairs.sparkSession
+    name = tables.bucketed_table(spark, path, "doc BIGINT, position INT, id INT", "doc", ["doc", "position"], buckets)
+    found = pairs.join(tables.broadcast_if_small(groups.select("first", "second", "id")), ["first", "second"])
+    found.select("doc", "position", "id").repartition(buckets, "doc").write.insertInto(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -77,10 +91,11 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, least: int = L
     level = _frequent(counts, least, "frequent_words").withColumn("words", F.lit(1))
     path = new_job_dir(spark, "occurrences")
     levels = [level]
+    pairs = _word_pairs(_tokens(texts), level) if max_words > 1 else None
     with tables.merging_buckets(spark):
-        rows, keys = _tokens(texts.repartition(buckets, "doc")), ["lang", "phrase"]
         for length in range(2, max_words + 1):
-            pairs = _adjacent(_occurrences(rows, level, keys, f"{path}/{length - 1}", buckets))
+            if length > 2:
+                pairs = _adjacent(_occurrences(pairs, level, f"{path}/{length - 1}", buckets))
             groups = _frequent(pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("a")), least, "frequent_groups")
             left = level.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
             last = F.substring_index("phrase", " ", -1)
@@ -91,7 +106,6 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, least: int = L
                 "frequent_phrases",
             )
             levels.append(level)
-            rows, keys = pairs, ["first", "second"]
     return reduce(DataFrame.unionByName, (x.select("lang", "phrase", "words", "a") for x in levels)), totals
 
 
