@@ -153,6 +153,14 @@ def test_repeated_spans_against_every_string(spark):
         seen.update(strings)
 
 
+def test_regions_are_compared_string_by_string(spark):
+    shared = bytes(range(60))
+    rows = [(1, 7, 100, b"x" + shared), (2, 7, 200, shared + b"y"), (3, 8, 300, shared)]
+    regions = spark.createDataFrame(rows, "doc_id long, anchor long, start long, region binary")
+    got = {(r.doc_id, r.start) for r in repeated_spans._met_strings(regions).collect()}
+    assert got == {(2, 200 + i) for i in range(11)}  # another anchor never holds equal strings
+
+
 def test_lines_of_many_sites_go_and_copies_stay(spark):
     bodies = [words(i, 30) for i in range(8)]
     texts = [f"{b}\nAll rights reserved.\n" for b in bodies] + ["All rights reserved.", "Hi\nAll rights reserved.", None, ""]

@@ -77,15 +77,33 @@ def _anchor_rows(batches):
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "anchor", "region", "place"])
 
 
-def _string_rows(batches):
-    """Hash and place of each single string in the regions to compare."""
+def _region_rows(batches):
+    """The bytes of each region to compare."""
     for batch in batches:
         for row in batch.to_pylist():
-            hasher = Hasher(row["text"].encode())
-            starts = np.concatenate([np.arange(r["start"], r["start"] + r["strings"]) for r in row["regions"]])
-            hashes = hasher.parts(starts, starts + LENGTH).view(np.int64)
-            columns = [pa.array(np.full(len(starts), row["doc_id"])), pa.array(starts), pa.array(hashes)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "string"])
+            data, regions = row["text"].encode(), row["regions"]
+            columns = {
+                "doc_id": pa.array(np.full(len(regions), row["doc_id"])),
+                "anchor": pa.array([r["anchor"] for r in regions], pa.int64()),
+                "start": pa.array([r["start"] for r in regions], pa.int64()),
+                "region": pa.array([data[r["start"] : r["start"] + r["strings"] + LENGTH - 1] for r in regions], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def _met_strings(regions: DataFrame) -> DataFrame:
+    """(doc_id, start) of each single string that a smaller doc_id has too.
+
+    Equal strings have the same anchor, so whole regions travel to it and are
+    cut into their strings there, which take many times more room.
+    """
+    parts = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("region") - LENGTH)).alias("at")
+    strings = regions.repartition(parts, "anchor").select("*", at).select(
+        "doc_id", "anchor", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(F.substring("region", F.col("at") + 1, LENGTH)).alias("string")
+    )
+    lowest = F.min("doc_id").over(Window.partitionBy("anchor", "string"))
+    return strings.withColumn("lowest", lowest).where("doc_id > lowest").select("doc_id", "start")
 
 
 def _cut(batches):
@@ -128,17 +146,22 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     repeated = F.col("doc_id") > F.col("own")
     compared = ~repeated & ((F.col("first") < F.col("doc_id")) | (F.col("doc_id") < F.col("last_own")))
     met = tables.stored(
-        met.where(repeated | compared).select("doc_id", "place", repeated.alias("repeated")), "shared_regions"
+        met.where(repeated | compared).select(
+            "doc_id", "place", repeated.alias("repeated"), F.when(~repeated, F.col("anchor")).alias("anchor")
+        ),
+        "shared_regions",
     ).select(
         "doc_id",
+        "anchor",
         F.shiftright("place", STRING_BITS).alias("start"),
         F.col("place").bitwiseAND((1 << STRING_BITS) - 1).alias("strings"),
         "repeated",
     )
-    regions = met.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("regions"))
-    strings = texts.join(regions, "doc_id").mapInArrow(_string_rows, "doc_id long, start long, string long")
-    lowest = F.min("doc_id").over(Window.partitionBy("string"))
-    single = strings.withColumn("lowest", lowest).where("doc_id > lowest")
+    places = F.collect_list(F.struct("anchor", "start", "strings")).alias("regions")
+    regions = texts.join(met.where("not repeated").groupBy("doc_id").agg(places), "doc_id").mapInArrow(
+        _region_rows, "doc_id long, anchor long, start long, region binary"
+    )
+    single = _met_strings(regions)
     spans = met.where("repeated").select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
     spans = spans.union(single.select("doc_id", "start", F.col("start") + LENGTH))
     # Stored first, so that the comparison's shuffle files can go before all texts are cut.
