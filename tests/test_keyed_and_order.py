@@ -140,3 +140,8 @@ def test_history_cut_after_every_reading_is_the_full_history(spark, small_dir):
     cut = {r["geohash"]: r["temperature_records"] for r in batch.cell_history_at_seq(spark, small_dir, top).collect()}
     full = {r["geohash"]: r["temperature_records"] for r in weather.cell_history(weather.daily_mean(readings)).collect()}
     assert cut == full
+
+
+def test_rows_of_different_keys_are_not_read_before_they_are_written(spark):
+    unread = hotels(spark, [(1, 1, "a"), (2, 2, "b")]).withColumn("id", F.raise_error(F.lit("read")).cast("long"))
+    assert accumulate.merge_latest("id", single=True)(None, unread) is unread
